@@ -44,8 +44,8 @@ def fits_clock(c: Column | str) -> Column:
     return _col(c).rlike(CLOCK_PATTERN)
 
 
-def lenient_seconds(c: Column | str) -> Column:
-    """Seconds after midnight, or null when the text does not fit."""
+def pattern_seconds(c: Column | str) -> Column:
+    """Seconds after midnight by the lenient pattern, or null when it does not fit."""
     col = _col(c)
     h, m, s = (
         F.regexp_extract(col, CLOCK_PATTERN, i).try_cast("bigint") for i in (1, 2, 3)
@@ -53,6 +53,23 @@ def lenient_seconds(c: Column | str) -> Column:
     return h * 3600 + m * 60 + s
 
 
+def is_canonical(c: Column | str) -> Column:
+    """True for text starting with ``dd:dd:dd`` not followed by another digit.
+
+    That is the common layout, and for it the lenient pattern reads exactly the
+    three two-digit fields, so they can be cut out without a regular expression.
+    """
+    shape = F.translate(F.substring(_col(c), 1, 9), "0123456789", "0000000000")
+    return (F.substring(shape, 1, 8) == "00:00:00") & (F.substring(shape, 9, 1) != "0")
+
+
+def lenient_seconds(c: Column | str) -> Column:
+    """Seconds after midnight, or null when the text does not fit."""
+    col = _col(c)
+    h, m, s = (F.substring(col, start, 2).cast("bigint") for start in (1, 4, 7))
+    return F.when(is_canonical(col), h * 3600 + m * 60 + s).otherwise(pattern_seconds(col))
+
+
 def clock_seconds(c: Column | str, label: str | None = None) -> Column:
     """Seconds after midnight of a present time; an unreadable one fails the job.
 

@@ -94,3 +94,24 @@ def test_model_list_line_keeps_text(spark):
     ).first()
     assert plain == "Alpha Air\t[GARNET 737 ,  A1]"
     assert counted == "Alpha Air\t[GARNET 737  (4),  A1 (2)]"
+
+
+def test_fast_clock_path_equals_the_pattern(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from runway.functions.clock import pattern_seconds
+
+    alphabet = st.sampled_from(list("0123456789::: -\tx\r+."))
+    texts = st.lists(st.text(alphabet, min_size=0, max_size=12), min_size=50, max_size=50)
+    canonical = [f"{h:02d}:{m:02d}:{s:02d}{tail}" for h in (0, 7, 23, 24, 99) for m in (0, 5, 59)
+                 for s in (0, 9) for tail in ("", " ", "1", "x", "\r", "0:1")]
+
+    @settings(max_examples=20, deadline=None)
+    @given(texts)
+    def check(sample):
+        df = spark.createDataFrame([(t,) for t in sample + canonical], "t string")
+        rows = df.select(lenient_seconds("t").alias("a"), pattern_seconds("t").alias("b")).collect()
+        assert all(r.a == r.b for r in rows)
+
+    check()
