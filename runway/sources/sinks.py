@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runway.operators.ordering import with_position
-
 # CSV writer options: no header, white space kept, a field holding the separator or a
 # double quote is quoted with doubled inner quotes, empty text written as nothing.
 CSV_WRITE_OPTIONS = {
@@ -30,6 +28,32 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Entries a folder written by Spark may hold: part files, markers, checksums.
+_WRITER_PREFIXES = ("part-", "_", ".")
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that holds anything but Spark-written output.
+
+    Sinks replace their target; this keeps a mistyped path (a folder of inputs, a
+    home directory) from being emptied.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return
+    if not fs.getFileStatus(hadoop_path).isDirectory():
+        raise ValueError(f"output target {path} is a file, not a report folder")
+    foreign = [
+        st.getPath().getName()
+        for st in fs.listStatus(hadoop_path)
+        if not st.getPath().getName().startswith(_WRITER_PREFIXES)
+    ]
+    if foreign:
+        raise ValueError(f"output target {path} holds other data ({', '.join(sorted(foreign)[:3])}); not replacing it")
+
+
 def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(*order)
 
@@ -38,6 +62,7 @@ def write_text_report(
     df: DataFrame, line: Column | str, order: Sequence[Column | str], path: str
 ) -> None:
     """Write one text line per row, in ``order``, replacing the target folder."""
+    ensure_replaceable(df.sparkSession, path)
     line_col = F.col(line) if isinstance(line, str) else line
     ordered = _single_ordered(df, order).select(line_col.alias("value"))
     ordered.write.mode("overwrite").option("lineSep", "\n").text(path)
@@ -47,6 +72,7 @@ def write_csv_report(
     df: DataFrame, columns: Sequence[str], order: Sequence[Column | str], path: str
 ) -> None:
     """Write headerless CSV records of ``columns``, in ``order``, replacing the target."""
+    ensure_replaceable(df.sparkSession, path)
     ordered = _single_ordered(df, order).select(*columns)
     ordered.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
@@ -54,8 +80,10 @@ def write_csv_report(
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back as ``line_no`` (from 1, file order) and ``line``.
 
-    Lines are ordered by part file, then by position in the file: the file split's
-    start offset and the row's sequence within its split.
+    Lines keep the order of their part file, then of their position in it. Each
+    file split is read in order by one task, so a row's number is the count of lines
+    in the splits before it plus its sequence within its split; only one small row
+    per split is aggregated and broadcast, and the lines themselves are not sorted.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("_file"),
@@ -63,5 +91,14 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    positioned = with_position(raw, ["_file", "_start", "_seq"], name="line_no")
-    return positioned.select(F.col("line_no").cast("int"), "line")
+    splits = raw.groupBy("_file", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
+    )
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(F.broadcast(offsets), ["_file", "_start"]).select(
+        (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
+    )
+    return numbered

@@ -28,6 +28,7 @@ from runway.plans.delays import US, us_names_per_code, year_delays
 from runway.plans.reports import read_airline_file
 from runway.sources import positional as pos
 from runway.sources.files import stream_lines
+from runway.sources.sinks import ensure_replaceable
 
 
 def _start(
@@ -71,6 +72,7 @@ def departures_stream_by_airport(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start maintaining ``origin, departures`` for ``year`` in the table at ``table_path``."""
+    ensure_replaceable(spark, table_path)
     counts = departure_counts_stream(spark, flights_path, year, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -105,6 +107,7 @@ def avg_delay_stream_by_carrier(
     The table holds ``carrier_code, airline_name, total_ms, flights,
     avg_delay_minutes``; the airline file is a fixed lookup.
     """
+    ensure_replaceable(spark, table_path)
     totals = delay_totals_stream(spark, flights_path, year, max_files_per_trigger)
     names = us_names_per_code(read_airline_file(spark, airlines_path), country)
 

@@ -102,3 +102,30 @@ def test_raw_file_reader_splits_large_files_without_losing_header_rule(spark, tm
         assert df.where(F.col("line") == "HEADER").count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_sinks_refuse_to_replace_foreign_folders(spark, tmp_path):
+    import pytest
+
+    target = tmp_path / "not-a-report"
+    target.mkdir()
+    (target / "notes.txt").write_text("keep me")
+    df = spark.createDataFrame([("x",)], "line string")
+    with pytest.raises(ValueError, match="holds other data"):
+        write_text_report(df, "line", ["line"], str(target))
+    assert (target / "notes.txt").read_text() == "keep me"
+
+
+def test_read_back_numbers_lines_across_splits(spark, tmp_path):
+    target = tmp_path / "multi"
+    target.mkdir()
+    (target / "part-00000.txt").write_text("".join(f"a{i}\n" for i in range(30000)))
+    (target / "part-00001.txt").write_text("b0\nb1\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_report_lines(spark, str(target)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = [f"a{i}" for i in range(30000)] + ["b0", "b1"]
+    assert sorted((r.line_no, r.line) for r in rows) == list(enumerate(expected, start=1))
