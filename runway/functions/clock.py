@@ -70,6 +70,22 @@ def lenient_seconds(c: Column | str) -> Column:
     return F.when(is_canonical(col), h * 3600 + m * 60 + s).otherwise(pattern_seconds(col))
 
 
+def _unreadable(col: Column, name: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"unreadable clock time in {name}: '"), col, F.lit("'")))
+
+
+def present_clock_seconds(c: Column | str, label: str | None = None) -> Column:
+    """Seconds after midnight of a time known to be present; unreadable text fails.
+
+    For rows already filtered to present times (as the delay jobs do): skipping the
+    presence test keeps the generated code small, which matters when four times are
+    parsed per row.
+    """
+    col = _col(c)
+    name = label or (c if isinstance(c, str) else "time")
+    return F.coalesce(lenient_seconds(col), _unreadable(col, name))
+
+
 def clock_seconds(c: Column | str, label: str | None = None) -> Column:
     """Seconds after midnight of a present time; an unreadable one fails the job.
 
@@ -77,5 +93,4 @@ def clock_seconds(c: Column | str, label: str | None = None) -> Column:
     """
     col = _col(c)
     name = label or (c if isinstance(c, str) else "time")
-    failure = F.raise_error(F.concat(F.lit(f"unreadable clock time in {name}: '"), col, F.lit("'")))
-    return F.when(is_present(col), F.coalesce(lenient_seconds(col), failure))
+    return F.when(is_present(col), F.coalesce(lenient_seconds(col), _unreadable(col, name)))

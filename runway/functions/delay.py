@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runway.functions.clock import clock_seconds
+from runway.functions.clock import present_clock_seconds
 
 
 def lateness_ms(
@@ -24,12 +24,16 @@ def lateness_ms(
 
 
 def delay_ms() -> Column:
-    """Lateness in milliseconds of a flights row whose four times are present."""
+    """Lateness in milliseconds of a flights row whose four times are present.
+
+    Apply it only after filtering to complete times: a missing time fails like an
+    unreadable one.
+    """
     return lateness_ms(
-        clock_seconds("sched_dep"),
-        clock_seconds("sched_arr"),
-        clock_seconds("actual_dep"),
-        clock_seconds("actual_arr"),
+        present_clock_seconds("sched_dep"),
+        present_clock_seconds("sched_arr"),
+        present_clock_seconds("actual_dep"),
+        present_clock_seconds("actual_arr"),
     ).cast("bigint")
 
 

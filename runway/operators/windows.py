@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def tail_order() -> tuple[F.Column, F.Column]:
+def tail_order() -> tuple[Column, Column]:
     """Tails rank by flights, most first, then by tail number."""
     return F.col("flights").desc(), F.col("tail_number").asc()
 

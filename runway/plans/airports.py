@@ -6,16 +6,16 @@ per airport in every task, one shuffle of those partial counts, and a
 ``TakeOrderedAndProject`` for the top k. The year test is a substring match on the
 date text, as in the source data's consumers, so any date layout works.
 
-The by-year variants cover every year of the data in one pass: each departed row
-is expanded to the years its date text contains (normally one) with a generator,
-never a join, and counted per (year, airport).
+The by-year variants cover every year of the data in one pass: departed rows are
+counted per (date text, airport) first, and only those counts are expanded to the
+years their date contains (normally one) with a generator, never a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runway.functions.text import or_empty
@@ -39,7 +39,7 @@ def top_k_airports_overall(flights: DataFrame, k: int = 3) -> DataFrame:
     return top_k_global(count_by_airport(flights), k)
 
 
-def years_of(date: str, years: Sequence[str]) -> F.Column:
+def years_of(date: str, years: Sequence[str]) -> Column:
     """The years in ``years`` that the date text contains, one row each."""
     return F.explode(
         F.array(*[F.when(F.col(date).contains(y), F.lit(y)) for y in years])
@@ -49,12 +49,22 @@ def years_of(date: str, years: Sequence[str]) -> F.Column:
 def departures_by_airport_year(
     flights: DataFrame, years: Sequence[str] = DATA_YEARS
 ) -> DataFrame:
-    """``year, origin, departures``: departed rows per year and airport."""
-    departed = filter_departed(flights).where(F.col("flight_date").isNotNull())
-    expanded = departed.select(
-        years_of("flight_date", years).alias("year"), or_empty("origin").alias("origin")
+    """``year, origin, departures``: departed rows per year and airport.
+
+    Rows are first counted per (date text, airport) with a map-side partial
+    aggregate; only those counts, bounded by dates times airports, are expanded to
+    the years their date contains and summed.
+    """
+    per_date = (
+        filter_departed(flights)
+        .where(F.col("flight_date").isNotNull())
+        .groupBy("flight_date", or_empty("origin").alias("origin"))
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
+    expanded = per_date.select(
+        years_of("flight_date", years).alias("year"), "origin", "departures"
     ).where(F.col("year").isNotNull())
-    return expanded.groupBy("year", "origin").agg(F.count(F.lit(1)).alias("departures"))
+    return expanded.groupBy("year", "origin").agg(F.sum("departures").alias("departures"))
 
 
 def top_airports_by_year(

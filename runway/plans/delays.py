@@ -106,16 +106,18 @@ def avg_delay_by_carrier_by_year(
     in_some_year = F.lit(False)
     for y in years:
         in_some_year = in_some_year | F.col("flight_date").contains(y)
-    per_year = (
-        filter_complete_times(flights.where(in_some_year))
-        .select(
-            years_of("flight_date", years).alias("year"),
-            "carrier_code",
-            delay_ms().alias("delay_ms"),
-        )
-        .where(F.col("year").isNotNull())
+    per_date = delay_totals(
+        filter_complete_times(flights.where(in_some_year)).select(
+            "flight_date", "carrier_code", delay_ms().alias("delay_ms")
+        ),
+        ("flight_date", "carrier_code"),
+    )
+    per_year = per_date.select(
+        years_of("flight_date", years).alias("year"), "carrier_code", "total_ms", "flights"
+    ).where(F.col("year").isNotNull())
+    totals = per_year.groupBy("year", "carrier_code").agg(
+        F.sum("total_ms").alias("total_ms"), F.sum("flights").alias("flights")
     )
-    totals = delay_totals(per_year, ("year", "carrier_code"))
     means = totals.join(us_names_per_code(airlines, country), "carrier_code")
     return means.select(
         "year",

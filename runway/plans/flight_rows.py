@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.functions.clock import TIME_COLUMNS, clock_seconds, fits_clock, is_present
+from runway.functions.clock import TIME_COLUMNS, fits_clock, is_present, present_clock_seconds
 from runway.operators.filters import (
     filter_complete_times,
     filter_country,
@@ -25,7 +25,7 @@ def clock_seconds_of_flights(flights: DataFrame) -> DataFrame:
     """``flight_id`` and the seconds of the four times of every flight with complete times."""
     complete = filter_complete_times(flights)
     return complete.select(
-        "flight_id", *[clock_seconds(c).alias(f"{c}_s") for c in TIME_COLUMNS]
+        "flight_id", *[present_clock_seconds(c).alias(f"{c}_s") for c in TIME_COLUMNS]
     )
 
 
