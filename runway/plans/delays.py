@@ -127,6 +127,23 @@ def avg_delay_by_carrier_by_year(
     )
 
 
+def avg_delay_by_origin(flights: DataFrame, year: str = "1994") -> DataFrame:
+    """``origin, flights, avg_delay_minutes``: mean delay of a year's flights per departure airport.
+
+    All carriers count. Reduced per airport with numeric partial aggregates, so a
+    hub holding a large share of the flights is combined in every task.
+    """
+    qualifying = filter_complete_times(filter_year(flights, year))
+    totals = delay_totals(
+        qualifying.select(or_empty("origin").alias("origin"), delay_ms().alias("delay_ms")), ("origin",)
+    )
+    return totals.select(
+        "origin",
+        F.col("flights").cast("bigint"),
+        mean_minutes(F.col("total_ms"), F.col("flights")).alias("avg_delay_minutes"),
+    )
+
+
 # Jobs over a folder of on-time tables.
 
 
@@ -146,6 +163,10 @@ def avg_delay_by_carrier_by_year_job(spark: SparkSession, folder: str, country:
     return avg_delay_by_carrier_by_year(*_inputs(spark, folder), country)
 
 
+def avg_delay_by_origin_job(spark: SparkSession, folder: str, year: str = "1994") -> DataFrame:
+    return avg_delay_by_origin(tables.flights(spark, folder), year)
+
+
 def flight_delay_job(spark: SparkSession, folder: str) -> DataFrame:
     return flight_delays(tables.flights(spark, folder))
 
@@ -207,7 +228,7 @@ def _delays_sql(year_filter: str) -> str:
     sd, sa, ad, aa = (clock_seconds_sql(c) for c in ("sched_dep", "sched_arr", "actual_dep", "actual_arr"))
     return f"""
 delays AS (
-  SELECT flight_id, carrier_code, flight_date,
+  SELECT flight_id, carrier_code, flight_date, origin,
          1000 * (greatest(({ad}) - ({sd}), 0) + greatest(({aa}) - ({sa}), 0)) AS delay_ms
   FROM flights
   WHERE {year_filter} AND {COMPLETE_TIMES_SQL}
@@ -318,3 +339,9 @@ SELECT CAST(row_number() OVER (ORDER BY airline_name) AS INTEGER) AS line_no,
        {csv_field_sql('airline_name')} || ',' || {java_double_sql('avg_delay_minutes')} AS line
 FROM ({MEAN_DELAY_BY_NAME_SQL}) m
 """
+
+AVG_DELAY_BY_ORIGIN_SQL = f"""WITH {_delays_sql(YEAR_1994)}
+SELECT coalesce(origin, '') AS origin, count(*) AS flights,
+       CAST(sum(delay_ms) AS DOUBLE) / count(*) / 60000.0 AS avg_delay_minutes
+FROM delays GROUP BY 1
+"""

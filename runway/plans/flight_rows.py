@@ -33,8 +33,15 @@ def invalid_time_rows(flights: DataFrame) -> DataFrame:
     """``flight_id, column, value`` for each present time that is not a clock time.
 
     Checks every flights row and each of the four time columns, and reports the
-    values that would fail the delay jobs instead of failing.
+    values that would fail the delay jobs instead of failing. Rows are tested in
+    place first; only rows holding a bad value are expanded to one row per column.
     """
+    def bad(c: str):
+        return is_present(c) & ~fits_clock(c)
+
+    any_bad = bad(TIME_COLUMNS[0])
+    for c in TIME_COLUMNS[1:]:
+        any_bad = any_bad | bad(c)
     cells = F.explode(
         F.array(
             *[
@@ -43,10 +50,22 @@ def invalid_time_rows(flights: DataFrame) -> DataFrame:
             ]
         )
     )
-    exploded = flights.select("flight_id", cells.alias("cell")).select(
+    suspects = flights.where(any_bad)
+    exploded = suspects.select("flight_id", cells.alias("cell")).select(
         "flight_id", "cell.column", "cell.value"
     )
-    return exploded.where(is_present("value") & ~fits_clock("value"))
+    return exploded.where(bad("value"))
+
+
+def duplicate_flight_rows(flights: DataFrame) -> DataFrame:
+    """``flight_id, copies``: flight records delivered more than once.
+
+    Rows sharing a flight id are re-delivered copies; every other job counts each
+    copy, so this shows how much repeated data they include. Counted with a
+    map-side partial aggregate, so an id with very many copies is combined early.
+    """
+    counts = flights.groupBy("flight_id").agg(F.count(F.lit(1)).alias("copies"))
+    return counts.where(F.col("copies") > 1)
 
 
 # Jobs over a folder of on-time tables.
@@ -76,6 +95,10 @@ def invalid_time_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_time_rows(tables.flights(spark, folder))
 
 
+def duplicate_flight_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_flight_rows(tables.flights(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 # DuckDB form of the lenient clock time; a present text that does not fit raises.
@@ -115,3 +138,7 @@ INVALID_TIME_ROWS_SQL = " UNION ALL ".join(
     f"WHERE {c} IS NOT NULL AND {c} <> '' AND NOT regexp_matches({c}, {CLOCK_PATTERN_SQL})"
     for c in TIME_COLUMNS
 )
+
+DUPLICATE_FLIGHT_ROWS_SQL = (
+    "SELECT flight_id, count(*) AS copies FROM flights GROUP BY flight_id HAVING count(*) > 1"
+)
