@@ -53,3 +53,53 @@ def test_no_python_evaluation(spark, sf001, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _initial_plan(df):
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.inputPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+def _shuffles_of_raw_fact_rows(node, fact: str, under_exchange=False):
+    """Scans of ``fact`` reached from an exchange without a partial aggregate between."""
+    name = node.nodeName()
+    found = []
+    if name.startswith("Scan") or "FileScan" in node.simpleString(200):
+        if under_exchange and fact in node.simpleString(400):
+            found.append(node.simpleString(200))
+        return found
+    if "Exchange" in name and "Broadcast" not in name:
+        under_exchange = True
+    elif name in ("HashAggregate", "SortAggregate", "ObjectHashAggregate"):
+        under_exchange = False
+    for child in _children(node):
+        found += _shuffles_of_raw_fact_rows(child, fact, under_exchange)
+    return found
+
+
+FACT_JOBS = JOBS + [
+    airports.count_by_airport_job,
+    airports.departures_by_airport_year_job,
+    delays.mean_delay_by_code_job,
+    delays.avg_delay_by_origin_job,
+    aircraft.count_by_tail_job,
+    aircraft.aircraft_types_all_countries_job,
+    flight_rows.duplicate_flight_rows_job,
+]
+
+
+@pytest.mark.parametrize("job", FACT_JOBS, ids=lambda j: j.__name__)
+def test_fact_rows_are_reduced_before_any_shuffle(spark, sf001, job):
+    assert _shuffles_of_raw_fact_rows(_initial_plan(job(spark, sf001)), "flights.parquet") == []
+
+
+def test_shuffle_check_detects_raw_fact_shuffles(spark, sf001):
+    from runway.sources import tables
+
+    raw = tables.flights(spark, sf001).repartition(3, "origin").groupBy("origin").count()
+    assert _shuffles_of_raw_fact_rows(_initial_plan(raw), "flights.parquet") != []
