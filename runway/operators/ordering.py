@@ -42,15 +42,19 @@ def with_position(
         )
         .checkpoint(eager=True)
     )
-    sizes = tagged.groupBy("_position_part").agg(
-        F.count(F.lit(1)).alias("_position_n"), F.min("_position_seq").alias("_position_first")
+    part, seq = F.col("_position_part"), F.col("_position_seq")
+    sizes = tagged.groupBy(part).agg(
+        F.count(F.lit(1)).alias("_position_n"), F.min(seq).alias("_position_first")
     )
-    before = Window.orderBy("_position_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_position_part", "_position_first", F.coalesce(F.sum("_position_n").over(before), F.lit(0)).alias("_position_before")
+        part,
+        "_position_first",
+        F.coalesce(F.sum("_position_n").over(before), F.lit(0)).alias("_position_before"),
     )
+    position = F.col("_position_before") + seq - F.col("_position_first") + 1
     positioned = tagged.join(F.broadcast(offsets), "_position_part").withColumn(
-        name, (F.col("_position_before") + F.col("_position_seq") - F.col("_position_first") + 1).cast("int")
+        name, position.cast("int")
     )
     return positioned.drop("_position_part", "_position_seq", "_position_first", "_position_before")
 
