@@ -31,6 +31,12 @@ from runway.sources.files import stream_lines
 from runway.sources.sinks import ensure_replaceable
 
 
+# State partitions of the streaming aggregates. Their keys are airports or carrier
+# codes, a few thousand at most, and every batch arrives pre-aggregated per task,
+# so a few state stores suffice whatever the input rate.
+STATE_PARTITIONS = 8
+
+
 def _start(
     aggregate: DataFrame,
     write_batch,
@@ -38,6 +44,7 @@ def _start(
     name: str,
     available_now: bool,
     processing_time: str | None,
+    state_partitions: int,
 ) -> StreamingQuery:
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -49,7 +56,15 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # A query takes the session's settings when it starts (and the state partition
+    # count from its checkpoint on restarts), so the setting is applied only here.
+    spark = aggregate.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def departure_counts_stream(
@@ -70,6 +85,7 @@ def departures_stream_by_airport(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start maintaining ``origin, departures`` for ``year`` in the table at ``table_path``."""
     ensure_replaceable(spark, table_path)
@@ -78,7 +94,9 @@ def departures_stream_by_airport(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select("origin", F.col("departures").cast("bigint")).write.mode("overwrite").parquet(table_path)
 
-    return _start(counts, write_batch, checkpoint_path, f"departures-{year}", available_now, processing_time)
+    return _start(
+        counts, write_batch, checkpoint_path, f"departures-{year}", available_now, processing_time, state_partitions
+    )
 
 
 def delay_totals_stream(
@@ -101,6 +119,7 @@ def avg_delay_stream_by_carrier(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start maintaining per-code mean delays of ``country`` for ``year`` at ``table_path``.
 
@@ -121,7 +140,9 @@ def avg_delay_stream_by_carrier(
         )
         means.write.mode("overwrite").parquet(table_path)
 
-    return _start(totals, write_batch, checkpoint_path, f"delays-{year}", available_now, processing_time)
+    return _start(
+        totals, write_batch, checkpoint_path, f"delays-{year}", available_now, processing_time, state_partitions
+    )
 
 
 def read_departures(spark: SparkSession, table_path: str) -> DataFrame:
