@@ -51,6 +51,20 @@ def field_count(line: Column | str) -> Column:
     return F.size(fields_of(line))
 
 
+def mask_positions(mask: str, names: Sequence[str]) -> dict[str, int]:
+    """Positions selected by a column mask such as ``'000110000100'``, named in order.
+
+    A ``'1'`` at index i reads field i; ``names`` label the selected fields from left
+    to right.
+    """
+    if set(mask) - {"0", "1"}:
+        raise ValueError(f"a mask holds only 0 and 1: {mask!r}")
+    selected = [i for i, flag in enumerate(mask) if flag == "1"]
+    if len(selected) != len(names):
+        raise ValueError(f"mask {mask!r} selects {len(selected)} fields but {len(names)} names were given")
+    return dict(zip(names, selected))
+
+
 def positions_for(names: Sequence[str], layout: Mapping[str, int]) -> dict[str, int]:
     """Select the positions of ``names`` from a file layout."""
     return {name: layout[name] for name in names}

@@ -129,3 +129,17 @@ def test_read_back_numbers_lines_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     expected = [f"a{i}" for i in range(30000)] + ["b0", "b1"]
     assert sorted((r.line_no, r.line) for r in rows) == list(enumerate(expected, start=1))
+
+
+def test_column_masks_select_named_positions(spark):
+    import pytest
+
+    from runway.sources.positional import mask_positions, scan_masked
+
+    positions = mask_positions("000110000100", ["flight_date", "origin", "actual_dep"])
+    assert positions == {"flight_date": 3, "origin": 4, "actual_dep": 9}
+    with pytest.raises(ValueError):
+        mask_positions("0101", ["only_one"])
+    lines = spark.createDataFrame([("1,AA,x,1994-01-01,ORD,y,N1,a,b,08:00:00",), ("too,short",)], "line string")
+    rows = scan_masked(lines, positions).collect()
+    assert [tuple(r) for r in rows] == [("1994-01-01", "ORD", "08:00:00")]
