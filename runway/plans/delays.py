@@ -144,6 +144,39 @@ def avg_delay_by_origin(flights: DataFrame, year: str = "1994") -> DataFrame:
     )
 
 
+# Upper bounds, in minutes, of the delay bands: on time, up to 15, up to 60; the
+# last band holds everything later.
+DELAY_BANDS = (("on_time", 0), ("up_to_15", 15), ("up_to_60", 60))
+
+
+def delay_distribution_by_carrier(
+    flights: DataFrame, airlines: DataFrame, year: str = "1994", country: str = US
+) -> DataFrame:
+    """Qualifying flights per US carrier code counted by delay band.
+
+    ``carrier_code, airline_name, flights, on_time, up_to_15, up_to_60, over_60``:
+    ``on_time`` has no delay at all, ``up_to_15`` more than 0 and at most 15
+    minutes, ``up_to_60`` more than 15 and at most 60, ``over_60`` the rest. The
+    bands are counted with numeric partial sums per carrier, like the means.
+    """
+    delays = year_delays(flights, year)
+    bands, lower = [], None
+    for name, upper in DELAY_BANDS:
+        within = F.col("delay_ms") <= upper * 60000
+        if lower is not None:
+            within = within & (F.col("delay_ms") > lower * 60000)
+        bands.append(F.sum(F.when(within, 1).otherwise(0)).alias(name))
+        lower = upper
+    bands.append(F.sum(F.when(F.col("delay_ms") > lower * 60000, 1).otherwise(0)).alias("over_60"))
+    counts = delays.groupBy("carrier_code").agg(F.count(F.lit(1)).alias("flights"), *bands)
+    named = counts.join(us_names_per_code(airlines, country), "carrier_code")
+    return named.select(
+        "carrier_code",
+        "airline_name",
+        *[F.col(c).cast("bigint") for c in ("flights", "on_time", "up_to_15", "up_to_60", "over_60")],
+    )
+
+
 # Jobs over a folder of on-time tables.
 
 
@@ -163,6 +196,12 @@ def avg_delay_by_carrier_by_year_job(spark: SparkSession, folder: str, country:
     return avg_delay_by_carrier_by_year(*_inputs(spark, folder), country)
 
 
+def delay_distribution_by_carrier_job(
+    spark: SparkSession, folder: str, year: str = "1994", country: str = US
+) -> DataFrame:
+    return delay_distribution_by_carrier(*_inputs(spark, folder), year, country)
+
+
 def avg_delay_by_origin_job(spark: SparkSession, folder: str, year: str = "1994") -> DataFrame:
     return avg_delay_by_origin(tables.flights(spark, folder), year)
 
@@ -345,3 +384,18 @@ SELECT coalesce(origin, '') AS origin, count(*) AS flights,
        CAST(sum(delay_ms) AS DOUBLE) / count(*) / 60000.0 AS avg_delay_minutes
 FROM delays GROUP BY 1
 """
+
+DELAY_DISTRIBUTION_BY_CARRIER_SQL = f"""WITH {_delays_sql(YEAR_1994)},
+per_code AS (
+  SELECT carrier_code, count(*) AS flights,
+         count(*) FILTER (WHERE delay_ms = 0) AS on_time,
+         count(*) FILTER (WHERE delay_ms > 0 AND delay_ms <= 900000) AS up_to_15,
+         count(*) FILTER (WHERE delay_ms > 900000 AND delay_ms <= 3600000) AS up_to_60,
+         count(*) FILTER (WHERE delay_ms > 3600000) AS over_60
+  FROM delays GROUP BY carrier_code
+)
+SELECT p.carrier_code, n.airline_name, p.flights, p.on_time, p.up_to_15, p.up_to_60, p.over_60
+FROM per_code p
+JOIN (SELECT carrier_code, max(coalesce(airline_name, '')) AS airline_name
+      FROM {US_AIRLINES_SQL} a GROUP BY carrier_code) n ON n.carrier_code = p.carrier_code
+"""
