@@ -8,7 +8,9 @@ counts 0 and does not offset a late one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import functools
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from runway.functions.clock import present_clock_seconds
@@ -23,12 +25,8 @@ def lateness_ms(
     return late * 1000
 
 
-def delay_ms() -> Column:
-    """Lateness in milliseconds of a flights row whose four times are present.
-
-    Apply it only after filtering to complete times: a missing time fails like an
-    unreadable one.
-    """
+@functools.lru_cache(maxsize=4)
+def _delay_ms_of(application_id: str) -> Column:
     return lateness_ms(
         present_clock_seconds("sched_dep"),
         present_clock_seconds("sched_arr"),
@@ -37,6 +35,17 @@ def delay_ms() -> Column:
     ).cast("bigint")
 
 
+def delay_ms() -> Column:
+    """Lateness in milliseconds of a flights row whose four times are present.
+
+    Apply it only after filtering to complete times: a missing time fails like an
+    unreadable one. The expression is built once per Spark application and reused,
+    as assembling its few hundred nodes costs more than planning a small job.
+    """
+    active = SparkSession.getActiveSession()
+    return _delay_ms_of(active.sparkContext.applicationId if active else "")
+
+
 def mean_minutes(total_ms: Column, flights: Column) -> Column:
     """Exact integer total divided by the count, then by 60000, in double arithmetic."""
     return total_ms.cast("double") / flights.cast("double") / F.lit(60000.0)
