@@ -28,8 +28,13 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-# Entries a folder written by Spark may hold: part files, markers, checksums.
-_WRITER_PREFIXES = ("part-", "_", ".")
+def _written_by_spark(name: str) -> bool:
+    """Entries a folder written by Spark holds: part files, their checksums, markers."""
+    if name.startswith("part-") or name in ("_SUCCESS", "_temporary"):
+        return True
+    if name.startswith(("_committed_", "_started_")):
+        return True
+    return name.startswith(".") and name.endswith(".crc")
 
 
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
@@ -48,7 +53,7 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
     foreign = [
         st.getPath().getName()
         for st in fs.listStatus(hadoop_path)
-        if not st.getPath().getName().startswith(_WRITER_PREFIXES)
+        if not _written_by_spark(st.getPath().getName())
     ]
     if foreign:
         raise ValueError(f"output target {path} holds other data ({', '.join(sorted(foreign)[:3])}); not replacing it")

@@ -114,6 +114,12 @@ def test_sinks_refuse_to_replace_foreign_folders(spark, tmp_path):
     with pytest.raises(ValueError, match="holds other data"):
         write_text_report(df, "line", ["line"], str(target))
     assert (target / "notes.txt").read_text() == "keep me"
+    hidden = tmp_path / "hidden-only"
+    hidden.mkdir()
+    (hidden / ".git").mkdir()
+    with pytest.raises(ValueError, match="holds other data"):
+        write_text_report(df, "line", ["line"], str(hidden))
+    assert (hidden / ".git").is_dir()
 
 
 def test_read_back_numbers_lines_across_splits(spark, tmp_path):
