@@ -20,9 +20,32 @@ AIRLINES_FILE = "ontime_airlines.csv"
 AIRCRAFTS_FILE = "ontime_aircrafts.csv"
 
 
+_LINES = "file_name string, line_no bigint, line string"
+
+# Column names and types of the tables; given to the reader so that no job is run
+# to infer them from the files.
+SCHEMAS = {
+    FLIGHTS: (
+        "flight_id bigint, carrier_code string, flight_number string, flight_date string, "
+        "origin string, destination string, tail_number string, sched_dep string, "
+        "sched_arr string, actual_dep string, actual_arr string, distance string"
+    ),
+    AIRLINES: "carrier_code string, airline_name string, country string",
+    AIRCRAFTS: (
+        "tail_number string, aircraft_type string, manufacturer string, issue_date string, "
+        "model string, status string, engine_type string, engine_count string, year_built string"
+    ),
+    FLIGHT_LINES: _LINES,
+    DIMENSION_LINES: _LINES,
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet`` with its known schema (inferred for other names)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def flights(spark: SparkSession, folder: str) -> DataFrame:
