@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
             p.add_argument("--airlines", required=True, help="folder holding the airline file")
         if aircrafts:
             p.add_argument("--aircrafts", required=True, help="folder holding the aircraft file")
-        p.add_argument("--out", required=True, help="output folder, replaced")
+        p.add_argument("--out", required=True, help="new output folder; must not exist")
         if year:
             p.add_argument("--year", default="1994")
         if k is not None:
@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         if airlines:
             p.add_argument("--airlines", required=True)
             p.add_argument("--country", default=US)
-        p.add_argument("--table", required=True, help="result table folder, updated after every batch")
+        p.add_argument("--table", required=True, help="result table folder; a snapshot is added after every batch")
         p.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
         p.add_argument("--year", default="1994")
         p.add_argument("--max-files-per-trigger", type=int, default=None)

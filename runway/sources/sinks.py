@@ -2,8 +2,8 @@
 
 Reports are small by construction (one line per airport of a top-k list or per
 airline), so each is written as a single ordered file: the rows are gathered into
-one partition and sorted there. Writing replaces whatever the target held before.
-Large results must not go through these sinks.
+one partition and sorted there. The target folder must not exist yet: sinks create
+it and never replace or delete data. Large results must not go through these sinks.
 """
 
 from __future__ import annotations
@@ -28,35 +28,17 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def _written_by_spark(name: str) -> bool:
-    """Entries a folder written by Spark holds: part files, their checksums, markers."""
-    if name.startswith("part-") or name in ("_SUCCESS", "_temporary"):
-        return True
-    if name.startswith(("_committed_", "_started_")):
-        return True
-    return name.startswith(".") and name.endswith(".crc")
+def ensure_new_target(spark: SparkSession, path: str) -> None:
+    """Refuse an output target that already exists.
 
-
-def ensure_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to replace a folder that holds anything but Spark-written output.
-
-    Sinks replace their target; this keeps a mistyped path (a folder of inputs, a
-    home directory) from being emptied.
+    Sinks never delete anything: a report goes to a new folder, so a mistyped path
+    (a folder of inputs, an earlier report) is left as it is.
     """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return
-    if not fs.getFileStatus(hadoop_path).isDirectory():
-        raise ValueError(f"output target {path} is a file, not a report folder")
-    foreign = [
-        st.getPath().getName()
-        for st in fs.listStatus(hadoop_path)
-        if not _written_by_spark(st.getPath().getName())
-    ]
-    if foreign:
-        raise ValueError(f"output target {path} holds other data ({', '.join(sorted(foreign)[:3])}); not replacing it")
+    if fs.exists(hadoop_path):
+        raise ValueError(f"output target {path} already exists; write the report to a new folder")
 
 
 def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -66,20 +48,20 @@ def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def write_text_report(
     df: DataFrame, line: Column | str, order: Sequence[Column | str], path: str
 ) -> None:
-    """Write one text line per row, in ``order``, replacing the target folder."""
-    ensure_replaceable(df.sparkSession, path)
+    """Write one text line per row, in ``order``, into the new folder ``path``."""
+    ensure_new_target(df.sparkSession, path)
     line_col = F.col(line) if isinstance(line, str) else line
     ordered = _single_ordered(df, order).select(line_col.alias("value"))
-    ordered.write.mode("overwrite").option("lineSep", "\n").text(path)
+    ordered.write.option("lineSep", "\n").text(path)
 
 
 def write_csv_report(
     df: DataFrame, columns: Sequence[str], order: Sequence[Column | str], path: str
 ) -> None:
-    """Write headerless CSV records of ``columns``, in ``order``, replacing the target."""
-    ensure_replaceable(df.sparkSession, path)
+    """Write headerless CSV records of ``columns``, in ``order``, into the new folder ``path``."""
+    ensure_new_target(df.sparkSession, path)
     ordered = _single_ordered(df, order).select(*columns)
-    ordered.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    ordered.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:

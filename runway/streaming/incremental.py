@@ -8,8 +8,13 @@ checkpoint location, and the source offsets are committed with them, so a stoppe
 and restarted query neither loses nor double-counts a line.
 
 After every micro-batch the complete aggregate (one row per airport or carrier
-code, bounded by the dimension) replaces the result table. The write is
-idempotent: a batch replayed after a failure writes the same table again.
+code, bounded by the dimension) is written as a new snapshot folder below the
+result table, named after the batch id. Readers take the newest complete snapshot
+(``latest_snapshot``), so they never see a half-written result, and nothing is
+overwritten: a batch replayed after a failure writes another snapshot of the same
+content. A running query removes only snapshots it wrote itself, keeping the last
+two so that a reader of the previous one can finish. A result table belongs to one
+checkpoint location, whose batch ids keep increasing across restarts.
 
 An unreadable non-empty clock time in a qualifying line fails the delay query, as
 it fails the batch job.
@@ -17,6 +22,9 @@ it fails the batch job.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +36,6 @@ from runway.plans.delays import US, us_names_per_code, year_delays
 from runway.plans.reports import read_airline_file
 from runway.sources import positional as pos
 from runway.sources.files import stream_lines
-from runway.sources.sinks import ensure_replaceable
 
 
 # State partitions of the streaming aggregates. Their keys are airports or carrier
@@ -37,6 +44,49 @@ from runway.sources.sinks import ensure_replaceable
 STATE_PARTITIONS = 8
 
 
+SNAPSHOT_PREFIX = "snapshot-"
+# Snapshots a running query keeps of those it wrote: the newest and the one before.
+KEEP_SNAPSHOTS = 2
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _snapshot_writer(
+    spark: SparkSession, table_path: str, result: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's result as a new snapshot."""
+    written: list[str] = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{table_path.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id:020d}-{uuid.uuid4().hex}"
+        result(batch).write.parquet(folder)
+        written.append(folder)
+        while len(written) > KEEP_SNAPSHOTS:
+            old, fs = _filesystem(spark, written.pop(0))
+            fs.delete(old, True)
+
+    return write_batch
+
+
+def latest_snapshot(spark: SparkSession, table_path: str) -> str:
+    """The newest complete snapshot folder of a result table."""
+    root, fs = _filesystem(spark, table_path)
+    listed = [st.getPath() for st in fs.listStatus(root)] if fs.exists(root) else []
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    complete = [
+        path.getName()
+        for path in listed
+        if path.getName().startswith(SNAPSHOT_PREFIX) and fs.exists(marker(path, "_SUCCESS"))
+    ]
+    if not complete:
+        raise FileNotFoundError(f"no complete snapshot in {table_path} yet")
+    return f"{table_path.rstrip('/')}/{max(complete)}"
+
+
 def _start(
     aggregate: DataFrame,
     write_batch,
@@ -87,13 +137,11 @@ def departures_stream_by_airport(
     processing_time: str | None = None,
     state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Start maintaining ``origin, departures`` for ``year`` in the table at ``table_path``."""
-    ensure_replaceable(spark, table_path)
+    """Start maintaining ``origin, departures`` for ``year`` as snapshots below ``table_path``."""
     counts = departure_counts_stream(spark, flights_path, year, max_files_per_trigger)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("origin", F.col("departures").cast("bigint")).write.mode("overwrite").parquet(table_path)
-
+    write_batch = _snapshot_writer(
+        spark, table_path, lambda batch: batch.select("origin", F.col("departures").cast("bigint"))
+    )
     return _start(
         counts, write_batch, checkpoint_path, f"departures-{year}", available_now, processing_time, state_partitions
     )
@@ -126,20 +174,19 @@ def avg_delay_stream_by_carrier(
     The table holds ``carrier_code, airline_name, total_ms, flights,
     avg_delay_minutes``; the airline file is a fixed lookup.
     """
-    ensure_replaceable(spark, table_path)
     totals = delay_totals_stream(spark, flights_path, year, max_files_per_trigger)
     names = us_names_per_code(read_airline_file(spark, airlines_path), country)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        means = batch.join(names, "carrier_code").select(
+    def means(batch: DataFrame) -> DataFrame:
+        return batch.join(names, "carrier_code").select(
             "carrier_code",
             "airline_name",
             F.col("total_ms").cast("bigint"),
             F.col("flights").cast("bigint"),
             mean_minutes(F.col("total_ms"), F.col("flights")).alias("avg_delay_minutes"),
         )
-        means.write.mode("overwrite").parquet(table_path)
 
+    write_batch = _snapshot_writer(spark, table_path, means)
     return _start(
         totals, write_batch, checkpoint_path, f"delays-{year}", available_now, processing_time, state_partitions
     )
@@ -147,9 +194,10 @@ def avg_delay_stream_by_carrier(
 
 def read_departures(spark: SparkSession, table_path: str) -> DataFrame:
     """The running departure counts: ``origin, departures``."""
-    return spark.read.parquet(table_path).select("origin", "departures")
+    return spark.read.parquet(latest_snapshot(spark, table_path)).select("origin", "departures")
 
 
 def read_carrier_delays(spark: SparkSession, table_path: str) -> DataFrame:
     """The running mean delays: ``carrier_code, airline_name, avg_delay_minutes``."""
-    return spark.read.parquet(table_path).select("carrier_code", "airline_name", "avg_delay_minutes")
+    snapshot = spark.read.parquet(latest_snapshot(spark, table_path))
+    return snapshot.select("carrier_code", "airline_name", "avg_delay_minutes")

@@ -1,4 +1,4 @@
-"""Report sinks (round trips, overwrite, quoting) and the positional scan laws."""
+"""Report sinks (round trips, existing targets, quoting) and the positional scan laws."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ from runway.sources import tables
 from runway.sources.sinks import read_report_lines, write_csv_report, write_text_report
 
 
-def test_text_report_round_trip_and_overwrite(spark, tmp_path):
+def test_text_report_round_trip_and_existing_target(spark, tmp_path):
+    import pytest
+
     target = str(tmp_path / "report")
     first = spark.createDataFrame([(i, f"line {i}") for i in range(50)], "k int, line string").repartition(7)
     write_text_report(first, "line", ["k"], target)
@@ -23,8 +25,14 @@ def test_text_report_round_trip_and_overwrite(spark, tmp_path):
         f"line {i}" for i in range(50)
     ]
     second = spark.createDataFrame([(2, " b\t"), (1, "a ")], "k int, line string")
-    write_text_report(second, "line", ["k"], target)
-    rows = read_report_lines(spark, target).orderBy("line_no").collect()
+    with pytest.raises(ValueError, match="already exists"):
+        write_text_report(second, "line", ["k"], target)
+    with pytest.raises(ValueError, match="already exists"):
+        write_csv_report(second, ["line"], ["k"], target)
+    assert read_report_lines(spark, target).count() == 50
+    other = str(tmp_path / "second")
+    write_text_report(second, "line", ["k"], other)
+    rows = read_report_lines(spark, other).orderBy("line_no").collect()
     assert [(r.line_no, r.line) for r in rows] == [(1, "a "), (2, " b\t")]
 
 
@@ -104,22 +112,21 @@ def test_raw_file_reader_splits_large_files_without_losing_header_rule(spark, tm
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
-def test_sinks_refuse_to_replace_foreign_folders(spark, tmp_path):
+def test_sinks_leave_existing_folders_alone(spark, tmp_path):
     import pytest
 
     target = tmp_path / "not-a-report"
     target.mkdir()
     (target / "notes.txt").write_text("keep me")
     df = spark.createDataFrame([("x",)], "line string")
-    with pytest.raises(ValueError, match="holds other data"):
+    with pytest.raises(ValueError, match="already exists"):
         write_text_report(df, "line", ["line"], str(target))
     assert (target / "notes.txt").read_text() == "keep me"
-    hidden = tmp_path / "hidden-only"
-    hidden.mkdir()
-    (hidden / ".git").mkdir()
-    with pytest.raises(ValueError, match="holds other data"):
-        write_text_report(df, "line", ["line"], str(hidden))
-    assert (hidden / ".git").is_dir()
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    with pytest.raises(ValueError, match="already exists"):
+        write_csv_report(df, ["line"], ["line"], str(empty))
+    assert list(empty.iterdir()) == []
 
 
 def test_read_back_numbers_lines_across_splits(spark, tmp_path):

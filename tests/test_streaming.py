@@ -69,6 +69,36 @@ def test_departures_survive_restarts(spark, tmp_path):
     assert _rows(incremental.read_departures(spark, table)) == _rows(batch)
 
 
+def test_snapshots_are_pruned_only_within_a_run(spark, tmp_path):
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    os.makedirs(src)
+    os.makedirs(table)
+    with open(os.path.join(table, "README"), "w") as f:
+        f.write("not a snapshot")
+    _write_batch(src, 0)
+    incremental.departures_stream_by_airport(spark, src, table, ckpt, available_now=True).awaitTermination()
+    first_run = {n for n in os.listdir(table) if n.startswith(incremental.SNAPSHOT_PREFIX)}
+    assert len(first_run) == 1
+
+    # The second run processes three more files in three batches and keeps its
+    # newest two snapshots; the first run's snapshot and the foreign file stay.
+    _write_batch(src, 1)
+    _write_batch(src, 2)
+    with open(os.path.join(src, "flights_again.csv"), "w", newline="") as f:
+        f.write(flight_file(BATCHES[0]))
+    incremental.departures_stream_by_airport(
+        spark, src, table, ckpt, max_files_per_trigger=1, available_now=True
+    ).awaitTermination()
+    names = set(os.listdir(table))
+    assert "README" in names and first_run <= names
+    second_run = {n for n in names if n.startswith(incremental.SNAPSHOT_PREFIX)} - first_run
+    assert len(second_run) == incremental.KEEP_SNAPSHOTS
+    assert incremental.latest_snapshot(spark, table).endswith(max(second_run))
+    parsed = reports.read_flight_file_fields(spark, src, reports.pos.AIRPORT_FIELDS)
+    batch = count_by_airport(filter_departed(filter_year(parsed, "1994")))
+    assert _rows(incremental.read_departures(spark, table)) == _rows(batch)
+
+
 def test_delays_survive_restarts_and_match_batch(spark, tmp_path):
     src, dims, table, ckpt = (str(tmp_path / n) for n in ("src", "dims", "table", "ckpt"))
     os.makedirs(src)
