@@ -8,7 +8,8 @@ Two kinds of input are handled:
 * **Files on disk**: the report jobs read folders of raw files
   (``runway.sources.files``), parse them by position with the column mask each
   job needs, run the same plan as the table jobs, and write one ordered report
-  into a new target folder. Each report job takes its parameters, the input paths and
+  (``runway.sources.sinks``: an existing target is replaced only if this
+  application wrote it). Each report job takes its parameters, the input paths and
   the output path.
 """
 

@@ -2,8 +2,11 @@
 
 Reports are small by construction (one line per airport of a top-k list or per
 airline), so each is written as a single ordered file: the rows are gathered into
-one partition and sorted there. The target folder must not exist yet: sinks create
-it and never replace or delete data. Large results must not go through these sinks.
+one partition and sorted there. Large results must not go through these sinks.
+
+Writing a report again to the same target replaces the earlier one, but only a
+target this application wrote itself: any other existing folder (a mistyped path,
+a folder of inputs, a report of an earlier run) is refused and left as it is.
 """
 
 from __future__ import annotations
@@ -28,17 +31,34 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def ensure_new_target(spark: SparkSession, path: str) -> None:
-    """Refuse an output target that already exists.
+# Report folders written in this process, per Spark application: the only existing
+# targets a sink replaces.
+_WRITTEN: set[tuple[str, str]] = set()
 
-    Sinks never delete anything: a report goes to a new folder, so a mistyped path
-    (a folder of inputs, an earlier report) is left as it is.
-    """
+
+def _target_key(spark: SparkSession, path: str) -> tuple[tuple[str, str], bool]:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
-        raise ValueError(f"output target {path} already exists; write the report to a new folder")
+    key = (spark.sparkContext.applicationId, fs.makeQualified(hadoop_path).toString())
+    return key, fs.exists(hadoop_path)
+
+
+def _write_mode(spark: SparkSession, path: str) -> str:
+    """``overwrite`` for a target this application wrote, else refuse existing ones."""
+    key, exists = _target_key(spark, path)
+    if not exists:
+        return "errorifexists"
+    if key in _WRITTEN:
+        return "overwrite"
+    raise ValueError(
+        f"output target {path} already exists and was not written by this application; "
+        "write the report to a new folder"
+    )
+
+
+def _written(spark: SparkSession, path: str) -> None:
+    _WRITTEN.add(_target_key(spark, path)[0])
 
 
 def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -48,20 +68,22 @@ def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def write_text_report(
     df: DataFrame, line: Column | str, order: Sequence[Column | str], path: str
 ) -> None:
-    """Write one text line per row, in ``order``, into the new folder ``path``."""
-    ensure_new_target(df.sparkSession, path)
+    """Write one text line per row, in ``order``, into the folder ``path``."""
+    mode = _write_mode(df.sparkSession, path)
     line_col = F.col(line) if isinstance(line, str) else line
     ordered = _single_ordered(df, order).select(line_col.alias("value"))
-    ordered.write.option("lineSep", "\n").text(path)
+    ordered.write.mode(mode).option("lineSep", "\n").text(path)
+    _written(df.sparkSession, path)
 
 
 def write_csv_report(
     df: DataFrame, columns: Sequence[str], order: Sequence[Column | str], path: str
 ) -> None:
-    """Write headerless CSV records of ``columns``, in ``order``, into the new folder ``path``."""
-    ensure_new_target(df.sparkSession, path)
+    """Write headerless CSV records of ``columns``, in ``order``, into the folder ``path``."""
+    mode = _write_mode(df.sparkSession, path)
     ordered = _single_ordered(df, order).select(*columns)
-    ordered.write.options(**CSV_WRITE_OPTIONS).csv(path)
+    ordered.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    _written(df.sparkSession, path)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -15,25 +15,21 @@ from runway.sources import tables
 from runway.sources.sinks import read_report_lines, write_csv_report, write_text_report
 
 
-def test_text_report_round_trip_and_existing_target(spark, tmp_path):
-    import pytest
-
+def test_text_report_round_trip_and_rewrite(spark, tmp_path):
     target = str(tmp_path / "report")
     first = spark.createDataFrame([(i, f"line {i}") for i in range(50)], "k int, line string").repartition(7)
     write_text_report(first, "line", ["k"], target)
     assert [r.line for r in read_report_lines(spark, target).orderBy("line_no").collect()] == [
         f"line {i}" for i in range(50)
     ]
+    # Writing again to a target this application wrote leaves only the second result.
     second = spark.createDataFrame([(2, " b\t"), (1, "a ")], "k int, line string")
-    with pytest.raises(ValueError, match="already exists"):
-        write_text_report(second, "line", ["k"], target)
-    with pytest.raises(ValueError, match="already exists"):
-        write_csv_report(second, ["line"], ["k"], target)
-    assert read_report_lines(spark, target).count() == 50
-    other = str(tmp_path / "second")
-    write_text_report(second, "line", ["k"], other)
-    rows = read_report_lines(spark, other).orderBy("line_no").collect()
+    write_text_report(second, "line", ["k"], target)
+    rows = read_report_lines(spark, target).orderBy("line_no").collect()
     assert [(r.line_no, r.line) for r in rows] == [(1, "a "), (2, " b\t")]
+    third = spark.createDataFrame([("q", 2), ("p", 1)], "name string, k int")
+    write_csv_report(third, ["name", "k"], ["k"], target)
+    assert [r.line for r in read_report_lines(spark, target).orderBy("line_no").collect()] == ["p,1", "q,2"]
 
 
 def test_csv_report_quotes_only_when_needed(spark, tmp_path):
@@ -112,21 +108,23 @@ def test_raw_file_reader_splits_large_files_without_losing_header_rule(spark, tm
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
-def test_sinks_leave_existing_folders_alone(spark, tmp_path):
+def test_sinks_leave_folders_of_others_alone(spark, tmp_path):
     import pytest
 
     target = tmp_path / "not-a-report"
     target.mkdir()
     (target / "notes.txt").write_text("keep me")
     df = spark.createDataFrame([("x",)], "line string")
-    with pytest.raises(ValueError, match="already exists"):
+    with pytest.raises(ValueError, match="not written by this application"):
         write_text_report(df, "line", ["line"], str(target))
     assert (target / "notes.txt").read_text() == "keep me"
-    empty = tmp_path / "empty"
-    empty.mkdir()
-    with pytest.raises(ValueError, match="already exists"):
-        write_csv_report(df, ["line"], ["line"], str(empty))
-    assert list(empty.iterdir()) == []
+    # A folder of Spark output from elsewhere (an earlier run) is not replaced either.
+    earlier = str(tmp_path / "earlier-run")
+    df.write.text(earlier)
+    before = sorted(os.listdir(earlier))
+    with pytest.raises(ValueError, match="not written by this application"):
+        write_csv_report(df, ["line"], ["line"], earlier)
+    assert sorted(os.listdir(earlier)) == before
 
 
 def test_read_back_numbers_lines_across_splits(spark, tmp_path):
