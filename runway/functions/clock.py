@@ -40,8 +40,13 @@ def all_present(*cols: Column | str) -> Column:
 
 
 def fits_clock(c: Column | str) -> Column:
-    """True when the text starts with a lenient ``h:m:s``."""
-    return _col(c).rlike(CLOCK_PATTERN)
+    """True when the text starts with a lenient ``h:m:s``.
+
+    The common ``dd:dd:dd`` layout is recognised first without a regular
+    expression; Spark evaluates the pattern only when that test is false.
+    """
+    col = _col(c)
+    return is_canonical(col) | col.rlike(CLOCK_PATTERN)
 
 
 def pattern_seconds(c: Column | str) -> Column:

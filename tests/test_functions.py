@@ -115,3 +115,19 @@ def test_fast_clock_path_equals_the_pattern(spark):
         assert all(r.a == r.b for r in rows)
 
     check()
+
+
+def test_fits_clock_agrees_with_the_pattern(spark):
+    import re
+
+    rnd = random.Random(11)
+    alphabet = "0123456789::::  -\ta+"
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 11))) for _ in range(2000)]
+    # Near-canonical shapes: two-digit fields with a digit, a letter or nothing after them.
+    for _ in range(1000):
+        h, m, s = (rnd.randint(0, 99) for _ in range(3))
+        texts.append(f"{h:02d}:{m:02d}:{s:02d}{rnd.choice(['', '7', 'x', ' '])}")
+    pattern = re.compile(r"[ \t\n\x0b\f\r]*(-?[0-9]+):[ \t\n\x0b\f\r]*(-?[0-9]+):[ \t\n\x0b\f\r]*(-?[0-9]+)")
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(fits_clock("t")).collect()]
+    assert got == [pattern.match(t) is not None for t in texts]
