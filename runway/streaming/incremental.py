@@ -22,6 +22,7 @@ it fails the batch job.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -43,6 +44,10 @@ from runway.sources.files import stream_lines
 # so a few state stores suffice whatever the input rate.
 STATE_PARTITIONS = 8
 
+# Serialises query starts in this process: each start sets the session's shuffle
+# partition count for its state and restores it afterwards.
+_START_LOCK = threading.Lock()
+
 
 SNAPSHOT_PREFIX = "snapshot-"
 # Snapshots a running query keeps of those it wrote: the newest and the one before.
@@ -109,12 +114,13 @@ def _start(
     # A query takes the session's settings when it starts (and the state partition
     # count from its checkpoint on restarts), so the setting is applied only here.
     spark = aggregate.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    with _START_LOCK:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def departure_counts_stream(
