@@ -45,9 +45,14 @@ def _target_key(spark: SparkSession, path: str) -> tuple[tuple[str, str], bool]:
 
 
 def _write_mode(spark: SparkSession, path: str) -> str:
-    """``overwrite`` for a target this application wrote, else refuse existing ones."""
+    """``overwrite`` for a target this application wrote, else refuse existing ones.
+
+    A new target is claimed before it is written, so a retry after a failed write
+    may replace what the failed attempt left.
+    """
     key, exists = _target_key(spark, path)
     if not exists:
+        _WRITTEN.add(key)
         return "errorifexists"
     if key in _WRITTEN:
         return "overwrite"
@@ -57,10 +62,6 @@ def _write_mode(spark: SparkSession, path: str) -> str:
     )
 
 
-def _written(spark: SparkSession, path: str) -> None:
-    _WRITTEN.add(_target_key(spark, path)[0])
-
-
 def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(*order)
 
@@ -73,7 +74,6 @@ def write_text_report(
     line_col = F.col(line) if isinstance(line, str) else line
     ordered = _single_ordered(df, order).select(line_col.alias("value"))
     ordered.write.mode(mode).option("lineSep", "\n").text(path)
-    _written(df.sparkSession, path)
 
 
 def write_csv_report(
@@ -83,7 +83,6 @@ def write_csv_report(
     mode = _write_mode(df.sparkSession, path)
     ordered = _single_ordered(df, order).select(*columns)
     ordered.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
-    _written(df.sparkSession, path)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -154,3 +154,19 @@ def test_column_masks_select_named_positions(spark):
     lines = spark.createDataFrame([("1,AA,x,1994-01-01,ORD,y,N1,a,b,08:00:00",), ("too,short",)], "line string")
     rows = scan_masked(lines, positions).collect()
     assert [tuple(r) for r in rows] == [("1994-01-01", "ORD", "08:00:00")]
+
+
+def test_failed_report_write_can_be_retried(spark, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    target = str(tmp_path / "retried")
+    failing = spark.createDataFrame([("x",)], "line string").select(
+        F.raise_error(F.lit("failed on purpose")).cast("string").alias("line")
+    )
+    with pytest.raises((CapturedException, PySparkException)):
+        write_text_report(failing, "line", ["line"], target)
+    good = spark.createDataFrame([("ok",)], "line string")
+    write_text_report(good, "line", ["line"], target)
+    assert [r.line for r in read_report_lines(spark, target).collect()] == ["ok"]
