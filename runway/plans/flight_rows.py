@@ -68,6 +68,34 @@ def duplicate_flight_rows(flights: DataFrame) -> DataFrame:
     return counts.where(F.col("copies") > 1)
 
 
+def unmatched_carrier_codes(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """``carrier_code, flights``: flights rows whose code has no airline row at all.
+
+    The delay and aircraft jobs join flights to airlines, so these rows drop out of
+    them; this sizes that loss per code. Codes compare as exact text and a null code
+    never matches. Rows are counted per code with a map-side partial aggregate
+    before the anti join, so only one row per code and task is shuffled.
+    """
+    counts = flights.groupBy("carrier_code").agg(F.count(F.lit(1)).alias("flights"))
+    return counts.join(airlines.select("carrier_code"), "carrier_code", "left_anti").select(
+        "carrier_code", F.col("flights").cast("bigint")
+    )
+
+
+def unmatched_tails(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """``tail_number, flights``: flights rows whose tail has no aircraft row.
+
+    These rows drop out of the aircraft jobs. Tails compare as exact text and a null
+    tail never matches. Counted per tail before the anti join; when the aircraft
+    table is too large to broadcast, the join reuses the per-tail partitioning of
+    the counts.
+    """
+    counts = flights.groupBy("tail_number").agg(F.count(F.lit(1)).alias("flights"))
+    return counts.join(aircrafts.select("tail_number"), "tail_number", "left_anti").select(
+        "tail_number", F.col("flights").cast("bigint")
+    )
+
+
 # Jobs over a folder of on-time tables.
 
 
@@ -99,6 +127,14 @@ def duplicate_flight_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_flight_rows(tables.flights(spark, folder))
 
 
+def unmatched_carrier_codes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return unmatched_carrier_codes(tables.flights(spark, folder), tables.airlines(spark, folder))
+
+
+def unmatched_tails_job(spark: SparkSession, folder: str) -> DataFrame:
+    return unmatched_tails(tables.flights(spark, folder), tables.aircrafts(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 # DuckDB form of the lenient clock time; a present text that does not fit raises.
@@ -142,3 +178,15 @@ INVALID_TIME_ROWS_SQL = " UNION ALL ".join(
 DUPLICATE_FLIGHT_ROWS_SQL = (
     "SELECT flight_id, count(*) AS copies FROM flights GROUP BY flight_id HAVING count(*) > 1"
 )
+
+UNMATCHED_CARRIER_CODES_SQL = """
+SELECT carrier_code, count(*) AS flights FROM flights f
+WHERE NOT EXISTS (SELECT 1 FROM airlines a WHERE a.carrier_code = f.carrier_code)
+GROUP BY carrier_code
+"""
+
+UNMATCHED_TAILS_SQL = """
+SELECT tail_number, count(*) AS flights FROM flights f
+WHERE NOT EXISTS (SELECT 1 FROM aircrafts a WHERE a.tail_number = f.tail_number)
+GROUP BY tail_number
+"""

@@ -90,6 +90,8 @@ FACT_JOBS = JOBS + [
     aircraft.count_by_tail_job,
     aircraft.aircraft_types_all_countries_job,
     flight_rows.duplicate_flight_rows_job,
+    flight_rows.unmatched_carrier_codes_job,
+    flight_rows.unmatched_tails_job,
 ]
 
 
