@@ -34,6 +34,24 @@ def top_airports(flights: DataFrame, year: str = "1994", k: int = 3) -> DataFram
     return top_k_global(count_by_airport(departed), k)
 
 
+def top_routes(flights: DataFrame, year: str = "1994", k: int = 10) -> DataFrame:
+    """``origin, destination, departures`` of the ``k`` busiest routes of ``year``.
+
+    A route is an ordered (departure, arrival) airport pair; only departed flights
+    count, and a missing airport reads as ``''``. Ties go to the smaller origin,
+    then the smaller destination. Like the airport job, every task counts its
+    rows per route before the one shuffle, so a hub holding a large share of all
+    flights adds one partial row per route and task, not one row per flight.
+    """
+    departed = filter_departed(filter_year(flights, year))
+    counts = departed.groupBy(
+        or_empty("origin").alias("origin"), or_empty("destination").alias("destination")
+    ).agg(F.count(F.lit(1)).alias("departures"))
+    return counts.orderBy(
+        F.col("departures").desc(), F.col("origin").asc(), F.col("destination").asc()
+    ).limit(k)
+
+
 def top_k_airports_overall(flights: DataFrame, k: int = 3) -> DataFrame:
     """``origin, departures`` of the ``k`` origins with most flight records overall."""
     return top_k_global(count_by_airport(flights), k)
@@ -84,6 +102,10 @@ def top_airports_job(spark: SparkSession, folder: str, year: str = "1994", k: in
     return top_airports(tables.flights(spark, folder), year, k)
 
 
+def top_routes_job(spark: SparkSession, folder: str, year: str = "1994", k: int = 10) -> DataFrame:
+    return top_routes(tables.flights(spark, folder), year, k)
+
+
 def top_k_global_job(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return top_k_airports_overall(tables.flights(spark, folder), k)
 
@@ -116,6 +138,16 @@ SELECT coalesce(origin, '') AS origin, count(*) AS departures
 FROM flights GROUP BY 1
 """
 
+TOP_ROUTES_SQL = """
+SELECT coalesce(origin, '') AS origin, coalesce(destination, '') AS destination,
+       count(*) AS departures
+FROM flights
+WHERE contains(flight_date, '1994') AND actual_dep IS NOT NULL AND actual_dep <> ''
+GROUP BY 1, 2
+ORDER BY departures DESC, origin ASC, destination ASC
+LIMIT 10
+"""
+
 TOP_K_GLOBAL_SQL = """
 SELECT coalesce(origin, '') AS origin, count(*) AS departures
 FROM flights GROUP BY 1

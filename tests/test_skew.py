@@ -126,6 +126,22 @@ def test_top_airports_with_a_hub(spark, hot_tables):
     assert max(shuffled) < expected["HUB"] / 2
 
 
+def test_top_routes_with_a_hot_route(spark, hot_tables):
+    folder, rows, _ = hot_tables
+    expected = Counter(
+        ((r[4] or ""), (r[5] or "")) for r in rows if "1994" in r[3] and _present(r[9])
+    )
+    ranked = sorted(expected.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    df = airports.top_routes_job(spark, folder, "1994", 10)
+    assert [(r.origin, r.destination, r.departures) for r in df.collect()] == [
+        (o, d, n) for (o, d), n in ranked
+    ]
+    assert ranked[0][0] == ("HUB", "DST")
+    shuffled = _shuffle_records(df)
+    assert shuffled and max(shuffled) <= (len(AIRPORTS) + 2) * _scan_tasks(spark, folder)
+    assert max(shuffled) < expected[("HUB", "DST")] / 2
+
+
 def test_mean_delays_with_a_dominant_carrier(spark, hot_tables):
     folder, rows, us_airlines = hot_tables
     sums, counts = defaultdict(int), Counter()
