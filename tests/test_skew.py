@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from runway.operators.aggregates import count_by_tail
-from runway.plans import airports, delays
+from runway.plans import airports, carriers, delays
 from runway.sources import tables
 
 N = 30_000
@@ -142,6 +142,22 @@ def test_top_routes_with_a_hot_route(spark, hot_tables):
     assert max(shuffled) < expected[("HUB", "DST")] / 2
 
 
+def test_cancellations_with_a_dominant_carrier(spark, hot_tables):
+    folder, rows, _ = hot_tables
+    flights, cancelled = Counter(), Counter()
+    for r in rows:
+        if "1994" in r[3]:
+            flights[r[1]] += 1
+            cancelled[r[1]] += (r[9] or "").strip() in ("", "CNL")
+    expected = sorted((c, n, cancelled[c], cancelled[c] / n) for c, n in flights.items())
+    df = carriers.cancelled_flights_by_carrier_job(spark, folder, "1994")
+    assert sorted(tuple(r) for r in df.collect()) == expected
+    assert cancelled["BG"] > 0
+    shuffled = _shuffle_records(df)
+    assert shuffled and max(shuffled) <= (len(CARRIERS) + 1) * _scan_tasks(spark, folder)
+    assert max(shuffled) < flights["BG"] / 2
+
+
 def test_mean_delays_with_a_dominant_carrier(spark, hot_tables):
     folder, rows, us_airlines = hot_tables
     sums, counts = defaultdict(int), Counter()
