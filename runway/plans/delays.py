@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.functions.clock import present_clock_seconds
 from runway.functions.delay import delay_ms, mean_minutes
 from runway.functions.text import double_text, mean_line, or_empty
 from runway.operators.aggregates import delay_totals, mean_delay_by_code, mean_delay_by_name
@@ -144,6 +145,25 @@ def avg_delay_by_origin(flights: DataFrame, year: str = "1994") -> DataFrame:
     )
 
 
+def avg_delay_by_departure_hour(flights: DataFrame, year: str = "1994") -> DataFrame:
+    """``hour, flights, avg_delay_minutes``: mean delay of a year's flights per scheduled hour.
+
+    The hour is the whole hours of the scheduled departure after midnight, as
+    parsed (``24:00:00`` gives 24). All carriers count. Delays build up over an
+    operating day, so the later hours show how lateness carries from flight to
+    flight. At most a few dozen keys, each combined in every task before the one
+    shuffle.
+    """
+    qualifying = filter_complete_times(filter_year(flights, year))
+    hour = F.floor(present_clock_seconds("sched_dep") / F.lit(3600))
+    totals = delay_totals(qualifying.select(hour.alias("hour"), delay_ms().alias("delay_ms")), ("hour",))
+    return totals.select(
+        "hour",
+        F.col("flights").cast("bigint"),
+        mean_minutes(F.col("total_ms"), F.col("flights")).alias("avg_delay_minutes"),
+    )
+
+
 # Upper bounds, in minutes, of the delay bands: on time, up to 15, up to 60; the
 # last band holds everything later.
 DELAY_BANDS = (("on_time", 0), ("up_to_15", 15), ("up_to_60", 60))
@@ -202,6 +222,10 @@ def delay_distribution_by_carrier_job(
     return delay_distribution_by_carrier(*_inputs(spark, folder), year, country)
 
 
+def avg_delay_by_departure_hour_job(spark: SparkSession, folder: str, year: str = "1994") -> DataFrame:
+    return avg_delay_by_departure_hour(tables.flights(spark, folder), year)
+
+
 def avg_delay_by_origin_job(spark: SparkSession, folder: str, year: str = "1994") -> DataFrame:
     return avg_delay_by_origin(tables.flights(spark, folder), year)
 
@@ -267,7 +291,7 @@ def _delays_sql(year_filter: str) -> str:
     sd, sa, ad, aa = (clock_seconds_sql(c) for c in ("sched_dep", "sched_arr", "actual_dep", "actual_arr"))
     return f"""
 delays AS (
-  SELECT flight_id, carrier_code, flight_date, origin,
+  SELECT flight_id, carrier_code, flight_date, origin, {sd} AS sched_dep_s,
          1000 * (greatest(({ad}) - ({sd}), 0) + greatest(({aa}) - ({sa}), 0)) AS delay_ms
   FROM flights
   WHERE {year_filter} AND {COMPLETE_TIMES_SQL}
@@ -385,6 +409,12 @@ SELECT coalesce(origin, '') AS origin, count(*) AS flights,
 FROM delays GROUP BY 1
 """
 
+AVG_DELAY_BY_DEPARTURE_HOUR_SQL = f"""WITH {_delays_sql(YEAR_1994)}
+SELECT CAST(floor(CAST(sched_dep_s AS DOUBLE) / 3600) AS BIGINT) AS hour, count(*) AS flights,
+       CAST(sum(delay_ms) AS DOUBLE) / count(*) / 60000.0 AS avg_delay_minutes
+FROM delays GROUP BY 1
+"""
+
 DELAY_DISTRIBUTION_BY_CARRIER_SQL = f"""WITH {_delays_sql(YEAR_1994)},
 per_code AS (
   SELECT carrier_code, count(*) AS flights,

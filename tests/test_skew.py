@@ -178,6 +178,22 @@ def test_mean_delays_with_a_dominant_carrier(spark, hot_tables):
     assert max(shuffled) < counts["BG"] / 2
 
 
+def test_mean_delay_by_departure_hour(spark, hot_tables):
+    folder, rows, _ = hot_tables
+    sums, counts = defaultdict(int), Counter()
+    for r in rows:
+        times = r[7:11]
+        if "1994" in r[3] and all(_present(t) for t in times):
+            sd, sa, ad, aa = (_seconds(t) for t in times)
+            sums[sd // 3600] += 1000 * (max(ad - sd, 0) + max(aa - sa, 0))
+            counts[sd // 3600] += 1
+    expected = sorted((h, n, float(sums[h]) / n / 60000.0) for h, n in counts.items())
+    df = delays.avg_delay_by_departure_hour_job(spark, folder, "1994")
+    assert sorted(tuple(r) for r in df.collect()) == expected
+    shuffled = _shuffle_records(df)
+    assert shuffled and max(shuffled) <= 25 * _scan_tasks(spark, folder)
+
+
 def test_tail_counts_with_a_hot_tail(spark, hot_tables):
     folder, rows, us_airlines = hot_tables
     us_codes = {code for code, _, _ in us_airlines}
