@@ -6,16 +6,20 @@ complement of the departure filter the airport jobs use, read per carrier.
 
 Plan: the year test and the column choice reach the Parquet scan; every task
 counts its rows per carrier with a partial aggregate, so one dominant carrier adds
-one partial row per task to the single shuffle, never one row per flight.
+one partial row per task to the single shuffle, never one row per flight. The
+by-year form covers every year of the data in one pass over the flights.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.functions.text import or_empty
 from runway.operators.filters import filter_year
+from runway.plans.airports import DATA_YEARS, years_of
 from runway.sources import tables
 
 # Text a cancelled flight may carry as its actual departure, after trimming.
@@ -45,10 +49,46 @@ def cancelled_flights_by_carrier(flights: DataFrame, year: str = "1994") -> Data
     )
 
 
+def cancelled_flights_by_carrier_by_year(
+    flights: DataFrame, years: Sequence[str] = DATA_YEARS
+) -> DataFrame:
+    """``year, carrier_code, flights, cancelled, cancelled_share`` for every year of the data.
+
+    One pass over the flights: rows are counted per (date text, carrier) with a
+    partial aggregate, and only those counts, bounded by dates times carriers, are
+    expanded to the years their date contains and summed.
+    """
+    per_date = (
+        flights.where(F.col("flight_date").isNotNull())
+        .groupBy("flight_date", or_empty("carrier_code").alias("carrier_code"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count(F.when(is_cancelled(), True)).alias("cancelled"),
+        )
+    )
+    per_year = per_date.select(
+        years_of("flight_date", years).alias("year"), "carrier_code", "flights", "cancelled"
+    ).where(F.col("year").isNotNull())
+    counts = per_year.groupBy("year", "carrier_code").agg(
+        F.sum("flights").alias("flights"), F.sum("cancelled").alias("cancelled")
+    )
+    return counts.select(
+        "year",
+        "carrier_code",
+        "flights",
+        "cancelled",
+        (F.col("cancelled") / F.col("flights")).alias("cancelled_share"),
+    )
+
+
 def cancelled_flights_by_carrier_job(spark: SparkSession, folder: str, year: str = "1994") -> DataFrame:
     return cancelled_flights_by_carrier(tables.flights(spark, folder), year)
 
 
+def cancelled_flights_by_carrier_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cancelled_flights_by_carrier_by_year(tables.flights(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 CANCELLED_FLIGHTS_BY_CARRIER_SQL = """
@@ -62,3 +102,16 @@ FROM (
   GROUP BY 1
 ) counts
 """
+
+CANCELLED_FLIGHTS_BY_CARRIER_BY_YEAR_SQL = """
+SELECT year, carrier_code, flights, cancelled, cancelled::DOUBLE / flights AS cancelled_share
+FROM (
+  SELECT y.year, coalesce(f.carrier_code, '') AS carrier_code,
+         count(*) AS flights,
+         count(*) FILTER (WHERE trim(coalesce(f.actual_dep, '')) IN ('', 'CNL')) AS cancelled
+  FROM flights f
+  JOIN (SELECT CAST(range AS VARCHAR) AS year FROM range(1990, 2005)) y
+    ON contains(f.flight_date, y.year)
+  GROUP BY 1, 2
+) counts
+"""
