@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from runway.plans import aircraft, airports, delays, flight_rows, reports
+from runway.plans import aircraft, airports, carriers, delays, flight_rows, reports
 
 
 def plan_text(df) -> str:
@@ -19,6 +19,14 @@ def test_top_airports_pushes_filters_and_prunes_columns(spark, sf001):
     assert plan.count("Exchange") == 1
 
 
+def test_top_routes_pushes_filters_and_prunes_columns(spark, sf001):
+    plan = plan_text(airports.top_routes_job(spark, sf001))
+    assert "StringContains(flight_date,1994)" in plan
+    assert "ReadSchema: struct<flight_date:string,origin:string,destination:string,actual_dep:string>" in plan
+    assert "TakeOrderedAndProject" in plan
+    assert plan.count("Exchange") == 1
+
+
 def test_aircraft_jobs_read_two_fact_columns_and_limit_before_shuffle(spark, sf001):
     plan = plan_text(aircraft.popular_aircraft_types_job(spark, sf001))
     assert "ReadSchema: struct<carrier_code:string,tail_number:string>" in plan
@@ -44,6 +52,10 @@ JOBS = [
     aircraft.format_model_list_job,
     flight_rows.invalid_time_rows_job,
     reports.csv_scan_masked_job,
+    airports.top_routes_job,
+    carriers.cancelled_flights_by_carrier_job,
+    carriers.cancelled_flights_by_carrier_by_year_job,
+    delays.avg_delay_by_departure_hour_job,
 ]
 
 
