@@ -96,6 +96,23 @@ def unmatched_tails(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     )
 
 
+def shared_tails(flights: DataFrame) -> DataFrame:
+    """``tail_number, carriers, flights``: tails flown under more than one carrier code.
+
+    Partner carriers fly each other's aircraft, so the aircraft jobs may credit one
+    tail to several airlines; this lists those tails with their number of codes
+    and of flights. Rows need a present tail and code (neither null nor ``''``);
+    both compare as exact text. Rows are counted per (tail, code) in every task,
+    then the pairs per tail, so only pre-aggregated pairs are shuffled.
+    """
+    flown = flights.where(is_present("tail_number") & is_present("carrier_code"))
+    pairs = flown.groupBy("tail_number", "carrier_code").agg(F.count(F.lit(1)).alias("flights"))
+    per_tail = pairs.groupBy("tail_number").agg(
+        F.count(F.lit(1)).alias("carriers"), F.sum("flights").alias("flights")
+    )
+    return per_tail.where(F.col("carriers") > 1)
+
+
 # Jobs over a folder of on-time tables.
 
 
@@ -131,6 +148,10 @@ def unmatched_carrier_codes_job(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_carrier_codes(tables.flights(spark, folder), tables.airlines(spark, folder))
 
 
+def shared_tails_job(spark: SparkSession, folder: str) -> DataFrame:
+    return shared_tails(tables.flights(spark, folder))
+
+
 def unmatched_tails_job(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_tails(tables.flights(spark, folder), tables.aircrafts(spark, folder))
 
@@ -190,3 +211,11 @@ SELECT tail_number, count(*) AS flights FROM flights f
 WHERE NOT EXISTS (SELECT 1 FROM aircrafts a WHERE a.tail_number = f.tail_number)
 GROUP BY tail_number
 """
+
+SHARED_TAILS_SQL = """
+SELECT tail_number, count(DISTINCT carrier_code) AS carriers, count(*) AS flights
+FROM flights
+WHERE tail_number IS NOT NULL AND tail_number <> '' AND carrier_code IS NOT NULL AND carrier_code <> ''
+GROUP BY tail_number
+HAVING count(DISTINCT carrier_code) > 1
+"""

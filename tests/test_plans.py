@@ -56,6 +56,7 @@ JOBS = [
     carriers.cancelled_flights_by_carrier_job,
     carriers.cancelled_flights_by_carrier_by_year_job,
     delays.avg_delay_by_departure_hour_job,
+    flight_rows.shared_tails_job,
 ]
 
 
