@@ -158,6 +158,18 @@ def test_cancellations_with_a_dominant_carrier(spark, hot_tables):
     assert max(shuffled) < flights["BG"] / 2
 
 
+def test_cancellations_by_year_with_a_dominant_carrier(spark, hot_tables):
+    folder, rows, _ = hot_tables
+    flights, cancelled = Counter(), Counter()
+    for r in rows:
+        year = r[3][-4:] if "/" in r[3] else r[3][:4]
+        flights[year, r[1]] += 1
+        cancelled[year, r[1]] += (r[9] or "").strip() in ("", "CNL")
+    expected = sorted((y, c, n, cancelled[y, c], cancelled[y, c] / n) for (y, c), n in flights.items())
+    df = carriers.cancelled_flights_by_carrier_by_year_job(spark, folder)
+    assert sorted(tuple(r) for r in df.collect()) == expected
+
+
 def test_mean_delays_with_a_dominant_carrier(spark, hot_tables):
     folder, rows, us_airlines = hot_tables
     sums, counts = defaultdict(int), Counter()
