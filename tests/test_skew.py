@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from runway.operators.aggregates import count_by_tail
-from runway.plans import airports, carriers, delays
+from runway.plans import airports, carriers, delays, flight_rows
 from runway.sources import tables
 
 N = 30_000
@@ -170,6 +170,22 @@ def test_cancellations_by_year_with_a_dominant_carrier(spark, hot_tables):
     assert sorted(tuple(r) for r in df.collect()) == expected
 
 
+def test_shared_tails_with_a_hot_tail(spark, hot_tables):
+    folder, rows, _ = hot_tables
+    codes, flights = defaultdict(set), Counter()
+    for r in rows:
+        if _present(r[6]) and _present(r[1]):
+            codes[r[6]].add(r[1])
+            flights[r[6]] += 1
+    expected = sorted((t, len(c), flights[t]) for t, c in codes.items() if len(c) > 1)
+    df = flight_rows.shared_tails_job(spark, folder)
+    assert sorted(tuple(r) for r in df.collect()) == expected
+    assert "N-HOT" not in {t for t, _, _ in expected}  # flown by the big carrier only
+    shuffled = _shuffle_records(df)
+    assert shuffled and max(shuffled) <= (len(TAILS) * len(CARRIERS) + 1) * _scan_tasks(spark, folder)
+    assert max(shuffled) < N / 3 / 2
+
+
 def test_mean_delays_with_a_dominant_carrier(spark, hot_tables):
     folder, rows, us_airlines = hot_tables
     sums, counts = defaultdict(int), Counter()
