@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runway.functions.clock import is_present
 from runway.functions.text import or_empty
 from runway.operators.aggregates import count_by_airport
 from runway.operators.filters import filter_departed, filter_year
@@ -34,6 +35,20 @@ def top_airports(flights: DataFrame, year: str = "1994", k: int = 3) -> DataFram
     return top_k_global(count_by_airport(departed), k)
 
 
+def top_arrival_airports(flights: DataFrame, year: str = "1994", k: int = 3) -> DataFrame:
+    """``destination, arrivals`` of the ``k`` airports with most arrivals in ``year``.
+
+    The arrival side of ``top_airports``: flights with an actual arrival time
+    present (diverted and cancelled flights have none), counted per arrival airport,
+    a missing airport read as ``''``, ties to the smaller code.
+    """
+    arrived = filter_year(flights, year).where(is_present("actual_arr"))
+    counts = arrived.groupBy(or_empty("destination").alias("destination")).agg(
+        F.count(F.lit(1)).alias("arrivals")
+    )
+    return top_k_global(counts, k, count_col="arrivals", key_col="destination")
+
+
 def top_routes(flights: DataFrame, year: str = "1994", k: int = 10) -> DataFrame:
     """``origin, destination, departures`` of the ``k`` busiest routes of ``year``.
 
@@ -102,6 +117,10 @@ def top_airports_job(spark: SparkSession, folder: str, year: str = "1994", k: in
     return top_airports(tables.flights(spark, folder), year, k)
 
 
+def top_arrival_airports_job(spark: SparkSession, folder: str, year: str = "1994", k: int = 3) -> DataFrame:
+    return top_arrival_airports(tables.flights(spark, folder), year, k)
+
+
 def top_routes_job(spark: SparkSession, folder: str, year: str = "1994", k: int = 10) -> DataFrame:
     return top_routes(tables.flights(spark, folder), year, k)
 
@@ -138,6 +157,15 @@ SELECT coalesce(origin, '') AS origin, count(*) AS departures
 FROM flights GROUP BY 1
 """
 
+TOP_ARRIVAL_AIRPORTS_SQL = """
+SELECT coalesce(destination, '') AS destination, count(*) AS arrivals
+FROM flights
+WHERE contains(flight_date, '1994') AND actual_arr IS NOT NULL AND actual_arr <> ''
+GROUP BY 1
+ORDER BY arrivals DESC, destination ASC
+LIMIT 3
+"""
+
 TOP_ROUTES_SQL = """
 SELECT coalesce(origin, '') AS origin, coalesce(destination, '') AS destination,
        count(*) AS departures

@@ -53,6 +53,7 @@ JOBS = [
     flight_rows.invalid_time_rows_job,
     reports.csv_scan_masked_job,
     airports.top_routes_job,
+    airports.top_arrival_airports_job,
     carriers.cancelled_flights_by_carrier_job,
     carriers.cancelled_flights_by_carrier_by_year_job,
     delays.avg_delay_by_departure_hour_job,

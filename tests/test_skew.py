@@ -126,6 +126,16 @@ def test_top_airports_with_a_hub(spark, hot_tables):
     assert max(shuffled) < expected["HUB"] / 2
 
 
+def test_top_arrival_airports_with_one_destination(spark, hot_tables):
+    folder, rows, _ = hot_tables
+    expected = Counter((r[5] or "") for r in rows if "1994" in r[3] and _present(r[10]))
+    ranked = sorted(expected.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    df = airports.top_arrival_airports_job(spark, folder, "1994", 3)
+    assert [tuple(r) for r in df.collect()] == ranked
+    shuffled = _shuffle_records(df)
+    assert shuffled and max(shuffled) <= 2 * _scan_tasks(spark, folder)
+
+
 def test_top_routes_with_a_hot_route(spark, hot_tables):
     folder, rows, _ = hot_tables
     expected = Counter(
