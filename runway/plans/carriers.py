@@ -17,11 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.functions.clock import is_present, present_clock_seconds
 from runway.functions.text import or_empty
 from runway.operators.filters import filter_year
 from runway.plans.airports import DATA_YEARS, years_of
 from runway.sources import tables
 
+# An arrival counts as on time up to this many minutes after its schedule.
+ON_TIME_MINUTES = 15
+
 # Text a cancelled flight may carry as its actual departure, after trimming.
 CANCELLED_MARKS = ("", "CNL")
 
@@ -81,6 +85,35 @@ def cancelled_flights_by_carrier_by_year(
     )
 
 
+def on_time_arrivals_by_carrier(
+    flights: DataFrame, year: str = "1994", minutes: int = ON_TIME_MINUTES
+) -> DataFrame:
+    """``carrier_code, flights, on_time, on_time_share`` of a year's arrived flights.
+
+    A flight counts when its scheduled and actual arrival are both present; it is
+    on time when it arrived at most ``minutes`` after the schedule (early arrivals
+    included). Times are read as the delay jobs read them, without a midnight
+    correction, and an unreadable present arrival time fails the job. A missing
+    carrier code reads as ``''``.
+    """
+    arrived = filter_year(flights, year).where(is_present("sched_arr") & is_present("actual_arr"))
+    late_s = present_clock_seconds("actual_arr") - present_clock_seconds("sched_arr")
+    counts = arrived.groupBy(or_empty("carrier_code").alias("carrier_code")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(late_s <= minutes * 60, True)).alias("on_time"),
+    )
+    return counts.select(
+        "carrier_code",
+        "flights",
+        "on_time",
+        (F.col("on_time") / F.col("flights")).alias("on_time_share"),
+    )
+
+
+def on_time_arrivals_by_carrier_job(spark: SparkSession, folder: str, year: str = "1994") -> DataFrame:
+    return on_time_arrivals_by_carrier(tables.flights(spark, folder), year)
+
+
 def cancelled_flights_by_carrier_job(spark: SparkSession, folder: str, year: str = "1994") -> DataFrame:
     return cancelled_flights_by_carrier(tables.flights(spark, folder), year)
 
@@ -115,3 +148,24 @@ FROM (
   GROUP BY 1, 2
 ) counts
 """
+
+
+def _on_time_arrivals_sql() -> str:
+    from runway.plans.flight_rows import clock_seconds_sql
+
+    late = f"({clock_seconds_sql('actual_arr')}) - ({clock_seconds_sql('sched_arr')})"
+    return f"""
+SELECT carrier_code, flights, on_time, on_time::DOUBLE / flights AS on_time_share
+FROM (
+  SELECT coalesce(carrier_code, '') AS carrier_code,
+         count(*) AS flights,
+         count(*) FILTER (WHERE {late} <= {ON_TIME_MINUTES * 60}) AS on_time
+  FROM flights
+  WHERE contains(flight_date, '1994')
+    AND sched_arr IS NOT NULL AND sched_arr <> '' AND actual_arr IS NOT NULL AND actual_arr <> ''
+  GROUP BY 1
+) counts
+"""
+
+
+ON_TIME_ARRIVALS_BY_CARRIER_SQL = _on_time_arrivals_sql()

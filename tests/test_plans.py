@@ -56,6 +56,7 @@ JOBS = [
     airports.top_arrival_airports_job,
     carriers.cancelled_flights_by_carrier_job,
     carriers.cancelled_flights_by_carrier_by_year_job,
+    carriers.on_time_arrivals_by_carrier_job,
     delays.avg_delay_by_departure_hour_job,
     flight_rows.shared_tails_job,
 ]

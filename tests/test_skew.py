@@ -180,6 +180,21 @@ def test_cancellations_by_year_with_a_dominant_carrier(spark, hot_tables):
     assert sorted(tuple(r) for r in df.collect()) == expected
 
 
+def test_on_time_arrivals_with_a_dominant_carrier(spark, hot_tables):
+    folder, rows, _ = hot_tables
+    flights, on_time = Counter(), Counter()
+    for r in rows:
+        if "1994" in r[3] and _present(r[8]) and _present(r[10]):
+            flights[r[1]] += 1
+            on_time[r[1]] += _seconds(r[10]) - _seconds(r[8]) <= 15 * 60
+    expected = sorted((c, n, on_time[c], on_time[c] / n) for c, n in flights.items())
+    df = carriers.on_time_arrivals_by_carrier_job(spark, folder, "1994")
+    assert sorted(tuple(r) for r in df.collect()) == expected
+    assert 0 < on_time["BG"] < flights["BG"]
+    shuffled = _shuffle_records(df)
+    assert shuffled and max(shuffled) <= (len(CARRIERS) + 1) * _scan_tasks(spark, folder)
+
+
 def test_shared_tails_with_a_hot_tail(spark, hot_tables):
     folder, rows, _ = hot_tables
     codes, flights = defaultdict(set), Counter()
