@@ -15,7 +15,7 @@ from itertools import chain
 from typing import Any
 
 # The characters of \s in the split patterns: Unicode's White_Space property.
-_WHITE = "\t-\r \x85\xa0  -     　"
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNIT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _CUT = re.compile(f"[^{_WHITE}](?=[{_WHITE}])")
 
