@@ -17,10 +17,11 @@ from typing import Any
 # The characters of \s in the split patterns: Unicode's White_Space property.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNIT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_BLANK = re.compile(rb"[\t-\r ]")
 _CUT = re.compile(f"[^{_WHITE}](?=[{_WHITE}])")
 
 BATCH_CHARS = 1 << 20  # text encoded together, and the longest piece of one text
-KEPT_UNITS = 400_000  # units a task remembers; it starts anew beyond, which bounds its memory
+KEPT_UNITS = 1_000_000  # units a task remembers; it starts anew beyond, which bounds its memory
 
 
 def tokenizer_path(name: str, folder: str | None) -> str:
@@ -40,6 +41,18 @@ def pieces(text: str, size: int = BATCH_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def byte_pieces(raw: bytes, size: int = BATCH_CHARS) -> Iterator[bytes]:
+    """``raw`` in pieces of about ``size`` bytes, cut only before an ASCII blank."""
+    start = 0
+    while len(raw) - start > size:
+        cut = _BLANK.search(raw, start + size)
+        if not cut:
+            break
+        yield raw[start : cut.start()]
+        start = cut.start()
+    yield raw[start:] if start else raw
+
+
 def batches(texts: Iterable[str | None], size: int = BATCH_CHARS) -> Iterator[list[tuple[int, str]]]:
     """Groups of (row number, piece) with about ``size`` characters each; null reads as empty."""
     group, chars = [], 0
