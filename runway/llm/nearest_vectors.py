@@ -24,7 +24,7 @@ SAMPLE = 128  # vectors of a block from which the first window of a query is est
 WIDENING = 1.1
 VERIFIED_SHARE = 0.2  # of a block's vectors, at least, before the search may stop
 BLOCK = 8192  # vectors, and queries, that one task compares at a time
-TOGETHER = 64  # queries searched at the same time
+TOGETHER = 32  # queries searched at the same time
 SEED = 7
 
 
@@ -50,7 +50,7 @@ class CollisionIndex:
         projected = np.column_stack([vectors, missing]) @ self._lines
         order = np.argsort(projected, axis=0)
         self._sorted = np.take_along_axis(projected, order, axis=0).T.copy()
-        self._ranks = np.argsort(order, axis=0).T.astype("uint16")
+        self._ranks = np.argsort(order, axis=0).T.astype("uint16", order="C")
         self._sample = projected[:: max(1, len(projected) // SAMPLE)]
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -61,7 +61,10 @@ class CollisionIndex:
             part = slice(first, first + TOGETHER)
             for own, query, near in zip(ids[part], queries[part], self._candidates(centres[part], k)):
                 near = near[self._ids[near] != own]
-                scores = (self._vectors[near] * query).sum(axis=1)
+                scores = np.einsum("ij,j->i", self._vectors[near], query)
+                if len(near) > k:
+                    good = scores >= np.partition(scores, -k)[-k]  # with all ties of the last place
+                    near, scores = near[good], scores[good]
                 best = np.lexsort((self._ids[near], -scores))[:k]
                 yield self._ids[near][best], scores[best]
 
@@ -84,10 +87,10 @@ class CollisionIndex:
         return found
 
     def _first_window(self, centre: np.ndarray) -> float:
-        """Half the width at which about ``VERIFIED_SHARE`` of the vectors pass the threshold."""
+        """Half a width at which ``VERIFIED_SHARE`` of the vectors probably pass the threshold."""
         needed = int(np.ceil(THRESHOLD * LINES)) - 1
         widths = np.partition(np.abs(self._sample - centre), needed, axis=1)[:, needed]
-        return np.quantile(widths, VERIFIED_SHARE)
+        return WIDENING * np.quantile(widths, VERIFIED_SHARE)
 
     def _collisions(self, centres: np.ndarray, half: np.ndarray) -> np.ndarray:
         """On how many lines each vector lies within ``half`` of each query.
@@ -95,10 +98,13 @@ class CollisionIndex:
         The window on a line is a range of its sorted order, so ranks tell who lies in it.
         """
         count = np.zeros((len(centres), len(self._ids)), dtype="uint8")
+        above, inside = np.empty(count.shape, dtype="uint16"), np.empty(count.shape, dtype=bool)
         for line, ranks, centre in zip(self._sorted, self._ranks, centres.T):
             low = line.searchsorted(centre - half).astype("uint16")[:, None]
             high = line.searchsorted(centre + half, "right").astype("uint16")[:, None]
-            count += (ranks - low) < (high - low)  # unsigned: ranks below ``low`` wrap around
+            np.subtract(ranks, low, out=above)  # unsigned: ranks below ``low`` wrap around
+            np.less(above, high - low, out=inside)
+            count += inside.view("uint8")
         return count
 
 
