@@ -74,10 +74,9 @@ def _repeated_window_words(words: Column, size: int) -> Column:
         return _bind(F.transform(repeated, lambda w: w["at"]), words_from)
 
     def words_from(first: Column) -> Column:
-        union = first
-        for i in range(1, size):
-            union = F.array_union(union, F.transform(first, lambda at, i=i: at + i))
-        return F.size(union)
+        following = F.sequence(F.lit(0), F.lit(size - 1))
+        places = F.transform(first, lambda at: F.transform(following, lambda i: at + i))
+        return F.size(F.array_distinct(F.flatten(places)))
 
     return F.when(F.size(words) > size, _bind(F.sort_array(windows), covered)).otherwise(0)
 
