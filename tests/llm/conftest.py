@@ -2,7 +2,7 @@
 
 import pytest
 
-PROSE = " ".join(f"word{i} of the made up story number {i * 7 % 13}" for i in range(40))
+PROSE = " ".join(f"The cat{i} saw dog{i} near the tree{i}." for i in range(40))
 
 
 @pytest.fixture

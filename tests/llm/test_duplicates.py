@@ -54,7 +54,7 @@ def test_components_of_chains_and_stars(spark):
 
 
 def test_one_document_of_each_group_stays(docs, prose):
-    other = prose.replace("story", "report")
+    other = prose.replace("saw", "met")
     rows = [(5, prose), (3, prose), (3, prose), (None, prose), (7, other), (8, None), (9, ""), (None, "alone here now")]
     kept = simhash.keep_one_per_group(docs(rows)).collect()
     assert sorted((r.doc_id or -1, r.text) for r in kept if r.text) == sorted(
