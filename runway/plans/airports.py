@@ -72,11 +72,14 @@ def top_k_airports_overall(flights: DataFrame, k: int = 3) -> DataFrame:
     return top_k_global(count_by_airport(flights), k)
 
 
-def years_of(date: str, years: Sequence[str]) -> Column:
-    """The years in ``years`` that the date text contains, one row each."""
-    return F.explode(
-        F.array(*[F.when(F.col(date).contains(y), F.lit(y)) for y in years])
-    )
+def years_in(date: str, years: Sequence[str]) -> Column:
+    """The years of ``years`` that the date text contains, joined by commas; often just one."""
+    return F.concat_ws(",", *[F.when(F.col(date).contains(y), F.lit(y)) for y in years])
+
+
+def each_year(joined: str) -> Column:
+    """The years of :func:`years_in`, one row each; ``''`` if there is none."""
+    return F.explode(F.split(joined, ","))
 
 
 def departures_by_airport_year(
@@ -84,19 +87,16 @@ def departures_by_airport_year(
 ) -> DataFrame:
     """``year, origin, departures``: departed rows per year and airport.
 
-    Rows are first counted per (date text, airport) with a map-side partial
-    aggregate; only those counts, bounded by dates times airports, are expanded to
-    the years their date contains and summed.
+    Every task first counts its rows per airport and the years their date contains,
+    so at most years times airports rows leave it; these are then expanded to single
+    years and summed.
     """
-    per_date = (
+    counted = (
         filter_departed(flights)
-        .where(F.col("flight_date").isNotNull())
-        .groupBy("flight_date", or_empty("origin").alias("origin"))
+        .groupBy(years_in("flight_date", years).alias("years"), or_empty("origin").alias("origin"))
         .agg(F.count(F.lit(1)).alias("departures"))
     )
-    expanded = per_date.select(
-        years_of("flight_date", years).alias("year"), "origin", "departures"
-    ).where(F.col("year").isNotNull())
+    expanded = counted.select(each_year("years").alias("year"), "origin", "departures").where("year <> ''")
     return expanded.groupBy("year", "origin").agg(F.sum("departures").alias("departures"))
 
 

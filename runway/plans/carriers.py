@@ -1,8 +1,8 @@
 """Service figures per carrier code: how many of a year's flights were cancelled.
 
 A flight is cancelled when its actual departure is missing (null or ``''``, also
-after trimming spaces) or reads ``CNL``; every other flight departed. This is the
-complement of the departure filter the airport jobs use, read per carrier.
+after trimming spaces) or reads ``CNL``. The airport jobs count a flight that reads
+``CNL`` as departed, so their counts and these overlap.
 
 Plan: the year test and the column choice reach the Parquet scan; every task
 counts its rows per carrier with a partial aggregate, so one dominant carrier adds
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from runway.functions.clock import is_present, present_clock_seconds
 from runway.functions.text import or_empty
 from runway.operators.filters import filter_year
-from runway.plans.airports import DATA_YEARS, years_of
+from runway.plans.airports import DATA_YEARS, each_year, years_in
 from runway.sources import tables
 
 # An arrival counts as on time up to this many minutes after its schedule.
 ON_TIME_MINUTES = 15
+DAY_S = 24 * 60 * 60
 
 # Text a cancelled flight may carry as its actual departure, after trimming.
 CANCELLED_MARKS = ("", "CNL")
@@ -58,21 +59,21 @@ def cancelled_flights_by_carrier_by_year(
 ) -> DataFrame:
     """``year, carrier_code, flights, cancelled, cancelled_share`` for every year of the data.
 
-    One pass over the flights: rows are counted per (date text, carrier) with a
-    partial aggregate, and only those counts, bounded by dates times carriers, are
-    expanded to the years their date contains and summed.
+    One pass over the flights: every task counts its rows per carrier and the years
+    their date contains, and only those counts are expanded to single years and summed.
     """
-    per_date = (
-        flights.where(F.col("flight_date").isNotNull())
-        .groupBy("flight_date", or_empty("carrier_code").alias("carrier_code"))
+    counted = (
+        flights.groupBy(
+            years_in("flight_date", years).alias("years"), or_empty("carrier_code").alias("carrier_code")
+        )
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.count(F.when(is_cancelled(), True)).alias("cancelled"),
         )
     )
-    per_year = per_date.select(
-        years_of("flight_date", years).alias("year"), "carrier_code", "flights", "cancelled"
-    ).where(F.col("year").isNotNull())
+    per_year = counted.select(
+        each_year("years").alias("year"), "carrier_code", "flights", "cancelled"
+    ).where("year <> ''")
     counts = per_year.groupBy("year", "carrier_code").agg(
         F.sum("flights").alias("flights"), F.sum("cancelled").alias("cancelled")
     )
@@ -92,12 +93,13 @@ def on_time_arrivals_by_carrier(
 
     A flight counts when its scheduled and actual arrival are both present; it is
     on time when it arrived at most ``minutes`` after the schedule (early arrivals
-    included). Times are read as the delay jobs read them, without a midnight
-    correction, and an unreadable present arrival time fails the job. A missing
-    carrier code reads as ``''``.
+    included). The difference is taken as the shorter way round the clock, so that an
+    arrival on the other side of midnight counts by its real lateness. An unreadable
+    present arrival time fails the job. A missing carrier code reads as ``''``.
     """
     arrived = filter_year(flights, year).where(is_present("sched_arr") & is_present("actual_arr"))
-    late_s = present_clock_seconds("actual_arr") - present_clock_seconds("sched_arr")
+    apart_s = present_clock_seconds("actual_arr") - present_clock_seconds("sched_arr")
+    late_s = F.pmod(apart_s + DAY_S // 2, F.lit(DAY_S)) - DAY_S // 2
     counts = arrived.groupBy(or_empty("carrier_code").alias("carrier_code")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count(F.when(late_s <= minutes * 60, True)).alias("on_time"),
@@ -153,7 +155,8 @@ FROM (
 def _on_time_arrivals_sql() -> str:
     from runway.plans.flight_rows import clock_seconds_sql
 
-    late = f"({clock_seconds_sql('actual_arr')}) - ({clock_seconds_sql('sched_arr')})"
+    apart = f"({clock_seconds_sql('actual_arr')}) - ({clock_seconds_sql('sched_arr')})"
+    late = f"(({apart} + {DAY_S * 5 // 2}) % {DAY_S} - {DAY_S // 2})"
     return f"""
 SELECT carrier_code, flights, on_time, on_time::DOUBLE / flights AS on_time_share
 FROM (

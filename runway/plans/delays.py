@@ -32,7 +32,7 @@ from runway.operators.aggregates import delay_totals, mean_delay_by_code, mean_d
 from runway.operators.filters import filter_complete_times, filter_country, filter_year
 from runway.operators.joins import join_airline_delays
 from runway.operators.ordering import sort_by_airline
-from runway.plans.airports import DATA_YEARS, years_of
+from runway.plans.airports import DATA_YEARS, each_year, years_in
 from runway.session import scratch_path
 from runway.sources import tables
 from runway.sources.sinks import read_report_lines, write_csv_report, write_text_report
@@ -103,19 +103,21 @@ def avg_delay_by_name(
 def avg_delay_by_carrier_by_year(
     flights: DataFrame, airlines: DataFrame, country: str = US, years: Sequence[str] = DATA_YEARS
 ) -> DataFrame:
-    """``year, carrier_code, airline_name, avg_delay_minutes`` for every year of the data."""
-    in_some_year = F.lit(False)
-    for y in years:
-        in_some_year = in_some_year | F.col("flight_date").contains(y)
-    per_date = delay_totals(
-        filter_complete_times(flights.where(in_some_year)).select(
-            "flight_date", "carrier_code", delay_ms().alias("delay_ms")
+    """``year, carrier_code, airline_name, avg_delay_minutes`` for every year of the data.
+
+    Flights are summed per carrier and the years their date contains before the first
+    shuffle. Those without a year are left out only afterwards, so that an unreadable
+    time fails the job whatever the date.
+    """
+    summed = delay_totals(
+        filter_complete_times(flights).select(
+            years_in("flight_date", years).alias("years"), "carrier_code", delay_ms().alias("delay_ms")
         ),
-        ("flight_date", "carrier_code"),
+        ("years", "carrier_code"),
     )
-    per_year = per_date.select(
-        years_of("flight_date", years).alias("year"), "carrier_code", "total_ms", "flights"
-    ).where(F.col("year").isNotNull())
+    per_year = summed.select(
+        each_year("years").alias("year"), "carrier_code", "total_ms", "flights"
+    ).where("year <> ''")
     totals = per_year.groupBy("year", "carrier_code").agg(
         F.sum("total_ms").alias("total_ms"), F.sum("flights").alias("flights")
     )

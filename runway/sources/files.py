@@ -34,6 +34,9 @@ LINE_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+# A century: no file is too old for a stream.
+MAX_FILE_AGE = "36500d"
+
 
 def _with_file_name(df: DataFrame) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("file_name"), "line")
@@ -49,10 +52,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
-    """The same lines as :func:`read_lines`, as a stream that picks up new files."""
+    """The same lines as :func:`read_lines`, as a stream that picks up new files.
+
+    A file whose modification time is more than ``max_file_age`` before that of the newest
+    one is ignored. The default ignores none, so copies that keep old times are read too;
+    the query then remembers the name of every file it has read.
+    """
     reader: DataStreamReader = spark.readStream.options(**LINE_OPTIONS).schema(LINE_SCHEMA)
+    reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _with_file_name(reader.csv(path))

@@ -80,16 +80,12 @@ def _snapshot_writer(
 def latest_snapshot(spark: SparkSession, table_path: str) -> str:
     """The newest complete snapshot folder of a result table."""
     root, fs = _filesystem(spark, table_path)
-    listed = [st.getPath() for st in fs.listStatus(root)] if fs.exists(root) else []
+    listed = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    complete = [
-        path.getName()
-        for path in listed
-        if path.getName().startswith(SNAPSHOT_PREFIX) and fs.exists(marker(path, "_SUCCESS"))
-    ]
-    if not complete:
-        raise FileNotFoundError(f"no complete snapshot in {table_path} yet")
-    return f"{table_path.rstrip('/')}/{max(complete)}"
+    for name in sorted(listed, reverse=True):
+        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(marker(root, f"{name}/_SUCCESS")):
+            return f"{table_path.rstrip('/')}/{name}"
+    raise FileNotFoundError(f"no complete snapshot in {table_path} yet")
 
 
 def _start(

@@ -11,7 +11,7 @@ from pyspark.sql.utils import CapturedException
 
 from runway.operators.aggregates import count_by_airport
 from runway.operators.filters import filter_country_ranked, filter_year
-from runway.plans import aircraft, airports, delays
+from runway.plans import aircraft, airports, carriers, delays
 
 FLIGHT_SCHEMA = (
     "flight_id long, carrier_code string, flight_number string, flight_date string, origin string, "
@@ -170,3 +170,29 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert _rows(aircraft.popular_aircraft_types_global(shuffled, airlines, aircrafts)) == base
     means = _rows(delays.avg_delay_by_carrier(flights, airlines))
     assert _rows(delays.avg_delay_by_carrier(flights.repartition(11), airlines)) == means
+
+
+def test_bad_time_in_a_row_without_a_year_fails_the_by_year_job(spark):
+    flights = spark.createDataFrame(
+        [flight(1, "AA", "1994-01-01"), flight(2, "AA", None, times=("08:00:00", "10:00:00", "8h10", "10:00:00"))],
+        FLIGHT_SCHEMA,
+    )
+    airlines = spark.createDataFrame([("AA", "Alpha", US)], AIRLINE_SCHEMA)
+    with pytest.raises((CapturedException, PySparkException), match="unreadable clock time"):
+        delays.avg_delay_by_carrier_by_year(flights, airlines).collect()
+
+
+def test_arrivals_on_the_other_side_of_midnight(spark):
+    arrivals = {
+        "L1": ("23:50:00", "00:40:00"),  # 50 minutes late
+        "L2": ("23:50:00", "00:05:00"),  # 15 minutes late
+        "E1": ("00:05:00", "23:55:00"),  # 10 minutes early
+        "E2": ("10:00:00", "09:00:00"),
+        "L3": ("10:00:00", "10:16:00"),
+    }
+    rows = [
+        flight(i, code, "1994-01-01", times=("08:00:00", due, "08:00:00", came))
+        for i, (code, (due, came)) in enumerate(arrivals.items())
+    ]
+    found = carriers.on_time_arrivals_by_carrier(spark.createDataFrame(rows, FLIGHT_SCHEMA)).collect()
+    assert {r.carrier_code: r.on_time for r in found} == {"L1": 0, "L2": 1, "E1": 1, "E2": 1, "L3": 0}

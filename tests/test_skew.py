@@ -267,3 +267,15 @@ def test_shuffle_count_sees_raw_rows(spark, hot_tables):
     raw = tables.flights(spark, folder).repartition(8, "origin").groupBy("origin").count()
     raw.collect()
     assert max(_shuffle_records(raw)) == len(rows)
+
+
+def test_by_year_jobs_shuffle_one_row_per_year_and_key(spark, hot_tables):
+    folder, _, _ = hot_tables
+    years, tasks = 3, _scan_tasks(spark, folder)
+    for job, keys in (
+        (airports.departures_by_airport_year_job(spark, folder), len(AIRPORTS) + 2),
+        (carriers.cancelled_flights_by_carrier_by_year_job(spark, folder), len(CARRIERS) + 1),
+        (delays.avg_delay_by_carrier_by_year_job(spark, folder), len(CARRIERS) + 1),
+    ):
+        job.collect()
+        assert max(_shuffle_records(job)) <= years * keys * tasks

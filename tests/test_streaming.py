@@ -126,3 +126,18 @@ def test_delay_stream_fails_on_unreadable_time(spark, tmp_path):
     query = incremental.avg_delay_stream_by_carrier(spark, src, dims, table, ckpt, available_now=True)
     with pytest.raises((CapturedException, PySparkException)):
         query.awaitTermination()
+
+
+def test_late_files_with_old_times_are_counted(spark, tmp_path):
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    os.makedirs(src)
+    for i in range(2):
+        _write_batch(src, i)
+        if i:
+            path = os.path.join(src, f"flights_{i}.csv")
+            old = os.path.getmtime(path) - 30 * 24 * 3600
+            os.utime(path, (old, old))
+        incremental.departures_stream_by_airport(
+            spark, src, table, ckpt, available_now=True
+        ).awaitTermination()
+    assert _rows(incremental.read_departures(spark, table)) == [("ATL", 1), ("DFW", 1), ("ORD", 2)]
