@@ -29,10 +29,19 @@ RIDGE = 1e-3
 FOLDS = 5
 
 _BATCH_TEXTS = 256
-# Lower case for A-Z, and a blank for every other ASCII character that isn't a letter.
-_FOLDED = bytes(
-    byte if byte > 127 or chr(byte).isalpha() else 32 for byte in bytes(range(256)).lower()
-)
+
+
+def _fold(byte: int) -> int:
+    """Bytes as symbols: A-Z in either case 1 to 26, bytes over 127 after these, the rest 0."""
+    if byte > 127:
+        return byte - 101
+    return ord(chr(byte).lower()) - 96 if chr(byte).isalpha() else 0
+
+
+_SYMBOLS = 155
+_FOLDED = bytes(map(_fold, range(256)))
+# n-grams are numbered one after another: single symbols first, then pairs, then triples.
+_PAIRS, _TRIPLES, _ALL = _SYMBOLS, _SYMBOLS + _SYMBOLS**2, _SYMBOLS + _SYMBOLS**2 + _SYMBOLS**3
 
 
 class LanguageModel(NamedTuple):
@@ -44,10 +53,10 @@ class LanguageModel(NamedTuple):
 
 
 def _ngram_codes(piece: bytes) -> np.ndarray:
-    """Codes of all n-grams of one to three bytes; the highest byte tells n."""
-    raw = np.frombuffer(b" " + piece.translate(_FOLDED) + b" ", dtype="uint8").astype("int32")
-    pairs = (raw[:-1] << 8) | raw[1:]
-    return np.concatenate([raw | 1 << 24, pairs | 2 << 24, (pairs[:-1] << 8) | raw[2:] | 3 << 24])
+    """Numbers of all n-grams of one to three bytes, with a blank on either side."""
+    one = np.frombuffer(b"\0" + piece.translate(_FOLDED) + b"\0", dtype="uint8").astype("int32")
+    two = one[:-1] * _SYMBOLS + one[1:]
+    return np.concatenate([one, two + _PAIRS, two[:-1] * _SYMBOLS + one[2:] + _TRIPLES])
 
 
 def _presence(texts: list[str], place: np.ndarray, size: int) -> np.ndarray:
@@ -62,7 +71,7 @@ def _presence(texts: list[str], place: np.ndarray, size: int) -> np.ndarray:
 
 def _places(ngrams: np.ndarray) -> np.ndarray:
     """For each n-gram code its place in ``ngrams``, or their number if it isn't there."""
-    place = np.full(4 << 24, len(ngrams), dtype="int32")
+    place = np.full(_ALL, len(ngrams), dtype="int32")
     place[ngrams] = np.arange(len(ngrams))
     return place
 
@@ -86,7 +95,8 @@ def train(texts: list[str], languages: list[str], landmarks: int = LANDMARKS_PER
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """At most ``per_language`` texts of each ``lang``, chosen by a hash of ``doc_id``.
 
-    Rows are ranked without their texts, which are then fetched for the chosen ones only.
+    Rows are ranked without their texts. The chosen ids, as bounded as the sample itself, are
+    then sent to every task, so that no other text leaves its place.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -96,7 +106,7 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
         .where(F.col("place") <= per_language)
         .select("lang", "doc_id")
     )
-    return docs.join(chosen, ["lang", "doc_id"], "left_semi").select("doc_id", "text", "lang")
+    return docs.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").select("doc_id", "text", "lang")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -7,11 +7,11 @@ the least room that still holds it, found in a segment tree indexed by remaining
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ def _unit_ids(path: str) -> UnitValues:
 
     def encode(units: list[str]) -> Iterator[bytes]:
         for found in tokenizer.encode_batch_fast(units, add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
+            yield array("I", found.ids).tobytes()
 
     return UnitValues(encode)
 
@@ -57,7 +57,7 @@ def cut_documents(
 
     def cut(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = _unit_ids(tokenizer_path(vocabulary, folder))
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end = array("I", [end_id]).tobytes()
         for table in tables:
             ids = [[] for _ in range(table.num_rows)]
             for row, found in units.by_row(table.column("text").to_pylist()):

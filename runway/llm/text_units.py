@@ -21,7 +21,7 @@ _BLANK = re.compile(rb"[\t-\r ]")
 _CUT = re.compile(f"[^{_WHITE}](?=[{_WHITE}])")
 
 BATCH_CHARS = 1 << 20  # text encoded together, and the longest piece of one text
-KEPT_UNITS = 1_000_000  # units a task remembers; it starts anew beyond, which bounds its memory
+KEPT_UNITS = 600_000  # units a task remembers; it starts anew beyond, which bounds its memory
 
 
 def tokenizer_path(name: str, folder: str | None) -> str:
