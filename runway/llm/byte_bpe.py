@@ -9,7 +9,6 @@ joins ids with their bytes and aggregates them in order.
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -41,7 +40,7 @@ LONG_WORD = 1000
 
 # Each step contracts, in every word that still has one, the leftmost pair of least rank:
 # its left row takes the merged id, its right row goes. Words without a pair come out once
-# more, marked as done. ``least`` orders pairs by merged id, then by position.
+# more, marked as done. ``least`` holds a merged id and, in its last 12 bits, a position.
 ENCODE_SQL = """
 WITH RECURSIVE steps(word, pos, id, done) AS (
     SELECT word, pos, id, false FROM bytes
@@ -54,13 +53,12 @@ WITH RECURSIVE steps(word, pos, id, done) AS (
             WINDOW in_order AS (PARTITION BY word ORDER BY pos)
         ), ranked AS (
             SELECT word, pos, pairs.id, previous, merged,
-                   min({merged: merged, pos: pos}) FILTER (merged IS NOT NULL)
-                       OVER (PARTITION BY word) AS least
+                   min(merged * 4096::BIGINT + pos) OVER (PARTITION BY word) AS least
             FROM pairs LEFT JOIN merges ON pairs.id = merges.id AND pairs.next_id = merges.next_id
         )
-        SELECT word, pos, CASE WHEN pos = least.pos THEN merged ELSE id END, least IS NULL
+        SELECT word, pos, CASE WHEN pos = least % 4096 THEN merged ELSE id END, least IS NULL
         FROM ranked
-        WHERE previous IS DISTINCT FROM least.pos OR least IS NULL
+        WHERE previous IS DISTINCT FROM least % 4096 OR least IS NULL
     )
 )
 SELECT word, string_agg(id, ',' ORDER BY pos) AS ids FROM steps WHERE done GROUP BY word ORDER BY word
