@@ -99,8 +99,8 @@ def unmatched_tails(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
 def shared_tails(flights: DataFrame) -> DataFrame:
     """``tail_number, carriers, flights``: tails flown under more than one carrier code.
 
-    Partner carriers fly each other's aircraft, so the aircraft jobs may credit one
-    tail to several airlines; this lists those tails with their number of codes
+    Partner carriers fly each other's aircraft, while the aircraft jobs credit each
+    tail to one airline only; this lists those tails with their number of codes
     and of flights. Rows need a present tail and code (neither null nor ``''``);
     both compare as exact text. Rows are counted per (tail, code) in every task,
     then the pairs per tail, so only pre-aggregated pairs are shuffled.
