@@ -7,18 +7,19 @@ the least room that still holds it, found in a segment tree indexed by remaining
 
 from __future__ import annotations
 
-from array import array
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runway.llm.text_units import UnitValues, tokenizer_path
+from runway.llm.text_units import LAST_BLANK, pieces, tokenizer_path
 from runway.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -27,18 +28,52 @@ END_ID = 1
 ID_BYTES = 4
 
 
-@cache
-def _unit_ids(path: str) -> UnitValues:
-    """Token ids of text units as bytes; one per Python worker."""
-    from tokenizers import Tokenizer
+# The split pattern of byte-level vocabularies, written so that it seldom backtracks.
+WORD = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
 
-    tokenizer = Tokenizer.from_file(path)
+def _byte_letters() -> dict[str, int]:
+    """The byte that each letter of a vocabulary file stands for.
+
+    Visible Latin-1 characters stand for themselves; the letters from U+0100 on stand for the
+    other bytes in order.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)).difference(visible))
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
-    def encode(units: list[str]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch_fast(units, add_special_tokens=False):
-            yield array("I", found.ids).tobytes()
 
-    return UnitValues(encode)
+@cache
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a ``tokenizers`` file; one per Python worker.
+
+    Its ids follow the order of its merges, so they serve as ranks. The tiktoken library gives
+    the same ids as the tokenizers library in a third of the time and keeps no table of words.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    letters = _byte_letters()
+    ranks = {
+        bytes(map(letters.__getitem__, token)): rank
+        for token, rank in content["model"]["vocab"].items()
+        if token not in special
+    }
+    return tiktoken.Encoding(path, pat_str=WORD, mergeable_ranks=ranks, special_tokens=special)
+
+
+def text_ids(text: str | None, encoding: tiktoken.Encoding) -> bytes:
+    """Little-endian unsigned 32-bit ids of a whole text, encoded piece by piece."""
+    found = []
+    for piece in pieces(text or ""):
+        try:
+            parts = [encoding.encode_to_numpy(piece, allowed_special="all")]
+        except ValueError:
+            # A run of about a million blanks is too long for the pattern to step back in. The
+            # last blank of a run belongs to the next word anyway, so the run can end before it.
+            parts = [encoding.encode_to_numpy(part, allowed_special="all") for part in LAST_BLANK.split(piece)]
+        found.extend(ids.astype("<u4").tobytes() for ids in parts)
+    return b"".join(found)
 
 
 def cut_documents(
@@ -56,17 +91,13 @@ def cut_documents(
     """
 
     def cut(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = _unit_ids(tokenizer_path(vocabulary, folder))
-        end = array("I", [end_id]).tobytes()
+        encoding = byte_encoding(tokenizer_path(vocabulary, folder))
+        end = end_id.to_bytes(ID_BYTES, "little")
         for table in tables:
-            ids = [[] for _ in range(table.num_rows)]
-            for row, found in units.by_row(table.column("text").to_pylist()):
-                ids[row].append(b"".join(found))
             for first in range(0, table.num_rows, 1000):
                 rows, starts, parts, totals = [], [], [], []
-                for row in range(first, min(first + 1000, table.num_rows)):
-                    whole = b"".join([*ids[row], end])
-                    ids[row] = None
+                for row, text in enumerate(table.column("text").slice(first, 1000).to_pylist(), first):
+                    whole = text_ids(text, encoding) + end
                     for at in range(0, len(whole), window * ID_BYTES):
                         rows.append(row)
                         starts.append(at // ID_BYTES)

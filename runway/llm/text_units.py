@@ -19,6 +19,8 @@ _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNIT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _BLANK = re.compile(rb"[\t-\r ]")
 _CUT = re.compile(f"[^{_WHITE}](?=[{_WHITE}])")
+# Between the blanks of a long run and its last one, which a word follows.
+LAST_BLANK = re.compile(f"(?<=[{_WHITE}]{{1000}})(?=[{_WHITE}][^{_WHITE}])")
 
 BATCH_CHARS = 1 << 20  # text encoded together, and the longest piece of one text
 KEPT_UNITS = 600_000  # units a task remembers; it starts anew beyond, which bounds its memory

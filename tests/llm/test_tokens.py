@@ -88,6 +88,17 @@ def test_packing_places_each_id_once(docs, tokenizer):
     )
 
 
+def test_packing_has_the_ids_of_the_library(tokenizer):
+    encoding = packing.byte_encoding(text_units.tokenizer_path(packing.VOCABULARY, None))
+    for text in [*filter(None, TEXTS), "".join(map(chr, range(0x3000))), "a \n" * 999 + " \t b"]:
+        ids = np.frombuffer(packing.text_ids(text, encoding), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    blanks = " " * 1_200_000
+    ids = np.frombuffer(packing.text_ids(blanks + "word", encoding), "<u4").tolist()
+    assert encoding.decode(ids) == blanks + "word"
+    assert ids[-1:] == tokenizer.encode(" word").ids
+
+
 def test_open_sequences_take_the_tightest_fit():
     rng = np.random.default_rng(3)
     tree, rooms = packing.OpenSequences(50), {}
