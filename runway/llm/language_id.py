@@ -28,7 +28,9 @@ LANDMARKS_PER_LANGUAGE = 40
 RIDGE = 1e-3
 FOLDS = 5
 
-_BATCH_TEXTS = 256
+# Texts scored together, and bytes of a text looked at together: these bound a task's memory.
+_BATCH_TEXTS = 32
+_PIECE_BYTES = 1 << 16
 
 
 def _fold(byte: int) -> int:
@@ -63,7 +65,7 @@ def _presence(texts: list[str], place: np.ndarray, size: int) -> np.ndarray:
     """A row per text with 1 for each known n-gram it holds, scaled to length 1."""
     found = np.zeros((len(texts), size + 1), dtype="float32")
     for row, text in zip(found, texts):
-        for piece in byte_pieces(text.encode()):
+        for piece in byte_pieces(text.encode(), _PIECE_BYTES):
             row[place[_ngram_codes(piece)]] = 1
     found = found[:, :size]
     return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
@@ -81,7 +83,8 @@ def train(texts: list[str], languages: list[str], landmarks: int = LANDMARKS_PER
     names = sorted(set(languages))
     labels = np.array([names.index(language) for language in languages], dtype=int)
     chosen = [i for k in range(len(names)) for i in np.flatnonzero(labels == k)[:landmarks]]
-    codes = [np.unique(_ngram_codes(piece)) for i in chosen for piece in byte_pieces(texts[i].encode())]
+    pieces = (piece for i in chosen for piece in byte_pieces(texts[i].encode(), _PIECE_BYTES))
+    codes = [np.unique(_ngram_codes(piece)) for piece in pieces]
     ngrams = np.unique(np.concatenate(codes)) if codes else np.zeros(0, dtype="int32")
     rows = _presence(texts, _places(ngrams), len(ngrams)).astype("float64")
     marks = rows[chosen]
@@ -136,13 +139,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         place = _places(model.ngrams)
         for batch in batches:
-            texts = batch.to_pylist()
-            names = np.full(len(texts), UNKNOWN, dtype=object)
-            scores = np.zeros(len(texts))
-            known = [i for i, text in enumerate(texts) if text is not None and model.languages]
+            names = np.full(len(batch), UNKNOWN, dtype=object)
+            scores = np.zeros(len(batch))
+            known = np.flatnonzero(batch.is_valid()) if model.languages else []
             for first in range(0, len(known), _BATCH_TEXTS):
                 rows = known[first : first + _BATCH_TEXTS]
-                values = _presence([texts[i] for i in rows], place, len(model.ngrams)) @ model.weights
+                texts = batch.take(pa.array(rows)).to_pylist()
+                values = _presence(texts, place, len(model.ngrams)) @ model.weights
                 names[rows] = np.array(model.languages, dtype=object)[values.argmax(axis=1)]
                 scores[rows] = values.max(axis=1).clip(0, 1)
             columns = [pa.array(names, pa.string()), pa.array(scores)]
