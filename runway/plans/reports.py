@@ -151,9 +151,8 @@ def _model_report(
     output_path: str,
     country: str,
     k: int,
-    fields: tuple[str, ...] = pos.TAIL_FIELDS,
 ) -> str:
-    flights = read_flight_file_fields(spark, flights_path, fields)
+    flights = read_flight_file_fields(spark, flights_path, pos.TAIL_FIELDS)
     ranked = ranked_by(
         flights, read_airline_file(spark, airlines_path), read_aircraft_file(spark, aircrafts_path), country, k
     )
@@ -196,7 +195,6 @@ def popular_aircraft_types_global_report(
         output_path,
         country,
         k,
-        pos.TAIL_FIELDS_WITH_ID,
     )
 
 

@@ -37,7 +37,6 @@ AIRCRAFT_POSITIONS = {"tail_number": 0, "manufacturer": 2, "model": 4}
 AIRPORT_FIELDS = ("flight_date", "origin", "actual_dep")
 DELAY_FIELDS = ("carrier_code", "flight_date", "sched_dep", "sched_arr", "actual_dep", "actual_arr")
 TAIL_FIELDS = ("carrier_code", "tail_number")
-TAIL_FIELDS_WITH_ID = ("flight_id", "carrier_code", "tail_number")
 SCAN_FIELDS = tuple(FLIGHT_POSITIONS)
 
 

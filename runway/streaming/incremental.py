@@ -14,7 +14,9 @@ result table, named after the batch id. Readers take the newest complete snapsho
 overwritten: a batch replayed after a failure writes another snapshot of the same
 content. A running query removes only snapshots it wrote itself, keeping the last
 two so that a reader of the previous one can finish. A result table belongs to one
-checkpoint location, whose batch ids keep increasing across restarts.
+checkpoint location, whose batch ids keep increasing across restarts. Snapshot names
+carry the query id that the checkpoint keeps, and a batch of another query is refused
+before it writes anything.
 
 An unreadable non-empty clock time in a qualifying line fails the delay query, as
 it fails the batch job.
@@ -67,7 +69,12 @@ def _snapshot_writer(
     written: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{table_path.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id:020d}-{uuid.uuid4().hex}"
+        # Spark sets the id of the running query, which its checkpoint keeps, on the thread.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        owner = uuid.UUID(query).hex
+        if not written:
+            _refuse_other_owner(spark, table_path, owner)
+        folder = f"{table_path.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id:020d}-{owner}-{uuid.uuid4().hex}"
         result(batch).write.parquet(folder)
         written.append(folder)
         while len(written) > KEEP_SNAPSHOTS:
@@ -77,13 +84,29 @@ def _snapshot_writer(
     return write_batch
 
 
+def _snapshots(spark: SparkSession, table_path: str) -> list[str]:
+    """Names of all snapshot folders of a result table, newest first."""
+    root, fs = _filesystem(spark, table_path)
+    listed = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted((name for name in listed if name.startswith(SNAPSHOT_PREFIX)), reverse=True)
+
+
+def _refuse_other_owner(spark: SparkSession, table_path: str, owner: str) -> None:
+    """Fail if the newest snapshot belongs to a query with another checkpoint."""
+    for name in _snapshots(spark, table_path)[:1]:
+        if f"-{owner}-" not in name:
+            raise ValueError(
+                f"result table {table_path} belongs to another checkpoint location; "
+                "go on with that one, or write to a new table"
+            )
+
+
 def latest_snapshot(spark: SparkSession, table_path: str) -> str:
     """The newest complete snapshot folder of a result table."""
     root, fs = _filesystem(spark, table_path)
-    listed = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for name in sorted(listed, reverse=True):
-        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(marker(root, f"{name}/_SUCCESS")):
+    for name in _snapshots(spark, table_path):
+        if fs.exists(marker(root, f"{name}/_SUCCESS")):
             return f"{table_path.rstrip('/')}/{name}"
     raise FileNotFoundError(f"no complete snapshot in {table_path} yet")
 

@@ -99,6 +99,22 @@ def test_snapshots_are_pruned_only_within_a_run(spark, tmp_path):
     assert _rows(incremental.read_departures(spark, table)) == _rows(batch)
 
 
+def test_a_table_belongs_to_one_checkpoint(spark, tmp_path):
+    src, table, ckpt, other = (str(tmp_path / n) for n in ("src", "table", "ckpt", "other"))
+    os.makedirs(src)
+    _write_batch(src, 0)
+    incremental.departures_stream_by_airport(spark, src, table, ckpt, available_now=True).awaitTermination()
+    before = sorted(os.listdir(table))
+    query = incremental.departures_stream_by_airport(spark, src, table, other, available_now=True)
+    with pytest.raises((CapturedException, PySparkException), match="another checkpoint"):
+        query.awaitTermination()
+    assert sorted(os.listdir(table)) == before
+
+    _write_batch(src, 1)
+    incremental.departures_stream_by_airport(spark, src, table, ckpt, available_now=True).awaitTermination()
+    assert dict(_rows(incremental.read_departures(spark, table)))["ORD"] == 2
+
+
 def test_delays_survive_restarts_and_match_batch(spark, tmp_path):
     src, dims, table, ckpt = (str(tmp_path / n) for n in ("src", "dims", "table", "ckpt"))
     os.makedirs(src)
