@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
             p.add_argument("--airlines", required=True, help="folder holding the airline file")
         if aircrafts:
             p.add_argument("--aircrafts", required=True, help="folder holding the aircraft file")
-        p.add_argument("--out", required=True, help="new output folder; must not exist")
+        p.add_argument("--out", required=True, help="report folder; readers take its newest run")
         if year:
             p.add_argument("--year", default="1994")
         if k is not None:
@@ -46,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("popular-aircraft-types", "popular-aircraft-types-global", "busiest-aircraft"):
         job(name, airlines=True, aircrafts=True, year=False, k=5, country=True)
 
+    job("publish", airlines=True, aircrafts=True, country=True)
+
     for name, airlines in (("departures-stream", False), ("delay-stream", True)):
         p = sub.add_parser(name)
         p.add_argument("--flights", required=True)
@@ -77,6 +79,10 @@ def main(argv: list[str] | None = None) -> None:
             "busiest-aircraft": reports.busiest_aircraft_report,
         }[args.job]
         run(spark, args.flights, args.airlines, args.aircrafts, args.out, args.country, args.k)
+    elif args.job == "publish":
+        reports.publish_reports(
+            spark, args.flights, args.airlines, args.aircrafts, args.out, args.year, args.country
+        )
     else:
         common = dict(
             year=args.year,

@@ -8,9 +8,9 @@ Two kinds of input are handled:
 * **Files on disk**: the report jobs read folders of raw files
   (``runway.sources.files``), parse them by position with the column mask each
   job needs, run the same plan as the table jobs, and write one ordered report
-  (``runway.sources.sinks``: an existing target is replaced only if this
-  application wrote it). Each report job takes its parameters, the input paths and
-  the output path.
+  (``runway.sources.sinks``: a report written again to the same target takes the
+  place of the earlier one). Each report job takes its parameters, the input paths
+  and the output path.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from runway.plans import aircraft, airports, delays
 from runway.sources import positional as pos
 from runway.sources import tables
 from runway.sources.files import read_lines
-from runway.sources.sinks import write_csv_report, write_text_report
+from runway.sources.sinks import read_report_lines, write_csv_report, write_text_report
 
 US = "United States"
 
@@ -245,3 +245,41 @@ SCAN_AIRLINE_FILE_SQL = scan_lines_sql(
 SCAN_AIRCRAFT_FILE_SQL = scan_lines_sql(
     "dimension_lines", pos.AIRCRAFT_POSITIONS, "line_no", f"file_name = '{tables.AIRCRAFTS_FILE}'"
 )
+
+
+# The reports that are published together, by the name of their folder in the target.
+PUBLISHED = ("airports", "delays", "aircraft")
+
+
+def publish_reports(
+    spark: SparkSession,
+    flights_path: str,
+    airlines_path: str,
+    aircrafts_path: str,
+    target: str,
+    year: str = "1994",
+    country: str = US,
+    airport_count: int = 3,
+    model_count: int = 5,
+) -> str:
+    """Write the airport, delay and aircraft reports of ``year`` to a fixed ``target``.
+
+    Meant to run again and again: each report takes the place of the one that an earlier run
+    left there. If a run fails, the reports it had not finished keep their earlier contents.
+    """
+    airports_out, delays_out, aircraft_out = (f"{target.rstrip('/')}/{name}" for name in PUBLISHED)
+    top_airports_report(spark, flights_path, airports_out, year, airport_count)
+    avg_delay_by_carrier_report(spark, flights_path, airlines_path, delays_out, year, country)
+    popular_aircraft_types_report(
+        spark, flights_path, airlines_path, aircrafts_path, aircraft_out, country, model_count
+    )
+    return target
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """``report, line_no, line`` of the published reports as a reader finds them now."""
+    parts = [
+        read_report_lines(spark, f"{target.rstrip('/')}/{name}").select(F.lit(name).alias("report"), "line_no", "line")
+        for name in PUBLISHED
+    ]
+    return parts[0].union(parts[1]).union(parts[2])

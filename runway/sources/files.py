@@ -7,7 +7,8 @@ trailing ``\\r`` stays part of the text. ``header=True`` makes Spark drop exactl
 the first line of every file, also when a large file is split over many tasks, and
 the same reader works for a file stream. Blank lines (empty or white space only)
 are skipped by the reader; they hold a single field and would be dropped by every
-positional scan anyway.
+positional scan anyway. A file must not begin with a blank line, since its first line that
+is not blank would then pass for the header.
 
 The only assumption on content is that lines contain neither ``\\x01`` nor
 ``\\x00``.

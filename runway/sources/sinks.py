@@ -4,18 +4,22 @@ Reports are small by construction (one line per airport of a top-k list or per
 airline), so each is written as a single ordered file: the rows are gathered into
 one partition and sorted there. Large results must not go through these sinks.
 
-Writing a report again to the same target replaces the earlier one, but only a
-target this application wrote itself: any other existing folder (a mistyped path,
-a folder of inputs, a report of an earlier run) is refused and left as it is.
+Each write adds a subfolder ``run-<number>-<id>`` to the target, and readers take the
+newest complete one, so a report written again replaces the earlier one for them. Nothing
+is deleted: earlier runs stay until someone removes them. A target that holds anything else
+(a mistyped path, a folder of inputs) is refused and left as it is.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runway.sources.versions import entries, newest_complete
+
 # CSV writer options: no header, white space kept, a field holding the separator or a
 # double quote is quoted with doubled inner quotes, empty text written as nothing.
 CSV_WRITE_OPTIONS = {
@@ -30,36 +34,16 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-
-# Report folders written in this process, per Spark application: the only existing
-# targets a sink replaces.
-_WRITTEN: set[tuple[str, str]] = set()
-
-
-def _target_key(spark: SparkSession, path: str) -> tuple[tuple[str, str], bool]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    key = (spark.sparkContext.applicationId, fs.makeQualified(hadoop_path).toString())
-    return key, fs.exists(hadoop_path)
+RUN_PREFIX = "run-"
 
 
-def _write_mode(spark: SparkSession, path: str) -> str:
-    """``overwrite`` for a target this application wrote, else refuse existing ones.
-
-    A new target is claimed before it is written, so a retry after a failed write
-    may replace what the failed attempt left.
-    """
-    key, exists = _target_key(spark, path)
-    if not exists:
-        _WRITTEN.add(key)
-        return "errorifexists"
-    if key in _WRITTEN:
-        return "overwrite"
-    raise ValueError(
-        f"output target {path} already exists and was not written by this application; "
-        "write the report to a new folder"
-    )
+def _new_run(spark: SparkSession, path: str) -> str:
+    """A new subfolder of the report folder ``path``, last by name."""
+    found = entries(spark, path)
+    if any(not name.startswith(RUN_PREFIX) for name in found):
+        raise ValueError(f"output target {path} holds files that are no reports; write the report to another folder")
+    number = int(found[0].split("-")[1]) + 1 if found else 1
+    return f"{path.rstrip('/')}/{RUN_PREFIX}{number:010d}-{uuid.uuid4().hex}"
 
 
 def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -69,31 +53,32 @@ def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def write_text_report(
     df: DataFrame, line: Column | str, order: Sequence[Column | str], path: str
 ) -> None:
-    """Write one text line per row, in ``order``, into the folder ``path``."""
-    mode = _write_mode(df.sparkSession, path)
+    """Write one text line per row, in ``order``, as the newest report in ``path``."""
+    run = _new_run(df.sparkSession, path)
     line_col = F.col(line) if isinstance(line, str) else line
     ordered = _single_ordered(df, order).select(line_col.alias("value"))
-    ordered.write.mode(mode).option("lineSep", "\n").text(path)
+    ordered.write.option("lineSep", "\n").text(run)
 
 
 def write_csv_report(
     df: DataFrame, columns: Sequence[str], order: Sequence[Column | str], path: str
 ) -> None:
-    """Write headerless CSV records of ``columns``, in ``order``, into the folder ``path``."""
-    mode = _write_mode(df.sparkSession, path)
+    """Write headerless CSV records of ``columns``, in ``order``, as the newest report in ``path``."""
+    run = _new_run(df.sparkSession, path)
     ordered = _single_ordered(df, order).select(*columns)
-    ordered.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    ordered.write.options(**CSV_WRITE_OPTIONS).csv(run)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report back as ``line_no`` (from 1, file order) and ``line``.
+    """Read the newest report in ``path`` back as ``line_no`` (from 1, file order) and ``line``.
 
     Lines keep the order of their part file, then of their position in it. Each
     file split is read in order by one task, so a row's number is the count of lines
     in the splits before it plus its sequence within its split; only one small row
     per split is aggregated and broadcast, and the lines themselves are not sorted.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    newest = newest_complete(spark, path, RUN_PREFIX)
+    raw = spark.read.option("lineSep", "\n").text(newest).select(
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_seq"),

@@ -39,6 +39,7 @@ from runway.plans.delays import US, us_names_per_code, year_delays
 from runway.plans.reports import read_airline_file
 from runway.sources import positional as pos
 from runway.sources.files import stream_lines
+from runway.sources.versions import entries, filesystem, newest_complete
 
 
 # State partitions of the streaming aggregates. Their keys are airports or carrier
@@ -56,12 +57,6 @@ SNAPSHOT_PREFIX = "snapshot-"
 KEEP_SNAPSHOTS = 2
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _snapshot_writer(
     spark: SparkSession, table_path: str, result: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
@@ -78,22 +73,16 @@ def _snapshot_writer(
         result(batch).write.parquet(folder)
         written.append(folder)
         while len(written) > KEEP_SNAPSHOTS:
-            old, fs = _filesystem(spark, written.pop(0))
+            old, fs = filesystem(spark, written.pop(0))
             fs.delete(old, True)
 
     return write_batch
 
 
-def _snapshots(spark: SparkSession, table_path: str) -> list[str]:
-    """Names of all snapshot folders of a result table, newest first."""
-    root, fs = _filesystem(spark, table_path)
-    listed = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
-    return sorted((name for name in listed if name.startswith(SNAPSHOT_PREFIX)), reverse=True)
-
-
 def _refuse_other_owner(spark: SparkSession, table_path: str, owner: str) -> None:
     """Fail if the newest snapshot belongs to a query with another checkpoint."""
-    for name in _snapshots(spark, table_path)[:1]:
+    snapshots = [name for name in entries(spark, table_path) if name.startswith(SNAPSHOT_PREFIX)]
+    for name in snapshots[:1]:
         if f"-{owner}-" not in name:
             raise ValueError(
                 f"result table {table_path} belongs to another checkpoint location; "
@@ -103,12 +92,7 @@ def _refuse_other_owner(spark: SparkSession, table_path: str, owner: str) -> Non
 
 def latest_snapshot(spark: SparkSession, table_path: str) -> str:
     """The newest complete snapshot folder of a result table."""
-    root, fs = _filesystem(spark, table_path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for name in _snapshots(spark, table_path):
-        if fs.exists(marker(root, f"{name}/_SUCCESS")):
-            return f"{table_path.rstrip('/')}/{name}"
-    raise FileNotFoundError(f"no complete snapshot in {table_path} yet")
+    return newest_complete(spark, table_path, SNAPSHOT_PREFIX)
 
 
 def _start(

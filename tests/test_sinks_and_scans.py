@@ -22,7 +22,7 @@ def test_text_report_round_trip_and_rewrite(spark, tmp_path):
     assert [r.line for r in read_report_lines(spark, target).orderBy("line_no").collect()] == [
         f"line {i}" for i in range(50)
     ]
-    # Writing again to a target this application wrote leaves only the second result.
+    # Writing again to the same target leaves only the second result for readers.
     second = spark.createDataFrame([(2, " b\t"), (1, "a ")], "k int, line string")
     write_text_report(second, "line", ["k"], target)
     rows = read_report_lines(spark, target).orderBy("line_no").collect()
@@ -38,7 +38,7 @@ def test_csv_report_quotes_only_when_needed(spark, tmp_path):
     names = ["a,b", " lead", "trail ", "", 'q"x', "Ünïcode", "plain"]
     df = spark.createDataFrame([(n, f"{i}.0") for i, n in enumerate(names)], "airline_name string, v string")
     write_csv_report(df, ["airline_name", "v"], ["airline_name"], target)
-    (part,) = glob.glob(os.path.join(target, "part-*"))
+    (part,) = glob.glob(os.path.join(target, "run-*", "part-*"))
     text = open(part, encoding="utf-8").read()
     assert '"a,b",0.0' in text and '"q""x",4.0' in text and " lead,1.0" in text and "trail ,2.0" in text
     back = list(csv.reader(io.StringIO(text)))
@@ -115,14 +115,14 @@ def test_sinks_leave_folders_of_others_alone(spark, tmp_path):
     target.mkdir()
     (target / "notes.txt").write_text("keep me")
     df = spark.createDataFrame([("x",)], "line string")
-    with pytest.raises(ValueError, match="not written by this application"):
+    with pytest.raises(ValueError, match="no reports"):
         write_text_report(df, "line", ["line"], str(target))
     assert (target / "notes.txt").read_text() == "keep me"
-    # A folder of Spark output from elsewhere (an earlier run) is not replaced either.
-    earlier = str(tmp_path / "earlier-run")
+    # A folder of other Spark output is left alone too.
+    earlier = str(tmp_path / "other-output")
     df.write.text(earlier)
     before = sorted(os.listdir(earlier))
-    with pytest.raises(ValueError, match="not written by this application"):
+    with pytest.raises(ValueError, match="no reports"):
         write_csv_report(df, ["line"], ["line"], earlier)
     assert sorted(os.listdir(earlier)) == before
 
@@ -130,8 +130,11 @@ def test_sinks_leave_folders_of_others_alone(spark, tmp_path):
 def test_read_back_numbers_lines_across_splits(spark, tmp_path):
     target = tmp_path / "multi"
     target.mkdir()
-    (target / "part-00000.txt").write_text("".join(f"a{i}\n" for i in range(30000)))
-    (target / "part-00001.txt").write_text("b0\nb1\n")
+    run = target / "run-0000000001-x"
+    run.mkdir()
+    (run / "_SUCCESS").touch()
+    (run / "part-00000.txt").write_text("".join(f"a{i}\n" for i in range(30000)))
+    (run / "part-00001.txt").write_text("b0\nb1\n")
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
@@ -170,3 +173,15 @@ def test_failed_report_write_can_be_retried(spark, tmp_path):
     good = spark.createDataFrame([("ok",)], "line string")
     write_text_report(good, "line", ["line"], target)
     assert [r.line for r in read_report_lines(spark, target).collect()] == ["ok"]
+
+
+def test_readers_skip_an_unfinished_report(spark, tmp_path):
+    target = tmp_path / "report"
+    write_text_report(spark.createDataFrame([("old",)], "line string"), "line", ["line"], str(target))
+    # What a run that stopped halfway leaves behind.
+    (target / "run-0000000002-x").mkdir()
+    (target / "run-0000000002-x" / "part-00000.txt").write_text("half\n")
+    assert [r.line for r in read_report_lines(spark, str(target)).collect()] == ["old"]
+    write_text_report(spark.createDataFrame([("new",)], "line string"), "line", ["line"], str(target))
+    assert [r.line for r in read_report_lines(spark, str(target)).collect()] == ["new"]
+    assert len(list(target.glob("run-*"))) == 3
