@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from runway.sources.tables import read_table
 
-BLANKS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]+"
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -51,8 +50,9 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _count_chars(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
+def _count_matched(text: Column, pattern: str) -> Column:
+    """Characters of ``text`` that lie in matches of ``pattern``."""
+    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
 def _repeated_window_words(words: Column, size: int) -> Column:
@@ -92,11 +92,12 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(body, "[ \t-\r]+"), "")
-    lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike("[^ \t-\r]"))
     measures = _bind(
         words,
         lambda w: F.struct(
             F.size(w).alias("n_words"),
+            F.length(F.array_join(w, "")).alias("word_chars"),
             _repeated_window_words(w, 3).alias("n_repeat_words"),
             F.size(F.filter(w, lambda word: F.lower(word).isin(STOP_WORDS))).alias("n_stop_words"),
         ),
@@ -109,13 +110,13 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         ),
     )
     found = {
-        "word_chars": F.length(F.translate(body, BLANKS, "")),
-        "n_symbols": _count_chars(body, SYMBOLS),
+        "n_symbols": _count_matched(body, SYMBOLS),
         "_words": measures,
         "_lines": line_counts,
     }
     nested = {
         "n_words": "_words",
+        "word_chars": "_words",
         "n_repeat_words": "_words",
         "n_stop_words": "_words",
         "n_lines": "_lines",
@@ -124,7 +125,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     return (
         docs.withColumns(found)
         .withColumns({name: F.col(parent)[name] for name, parent in nested.items()})
-        .withColumns({name: F.col(name).cast("long") for name in [*nested, "word_chars", "n_symbols"]})
+        .withColumns({name: F.col(name).cast("long") for name in [*nested, "n_symbols"]})
         .drop("_words", "_lines")
     )
 
