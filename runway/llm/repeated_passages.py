@@ -1,9 +1,9 @@
-"""Passages that occur more than once in a corpus, found with a sparse suffix array.
+"""Passages that occur more than once in a corpus, found by the hashes of all their windows.
 
-Only suffixes that start at a minimiser are kept: the position with the least hash among
-neighbouring positions, which depends on the words alone and so falls on the same word in
-every copy of a passage. The suffixes are sorted by their first words; equal neighbours mark
-a repeated passage, which is then extended word by word to the left and to the right.
+A window is a run of as many words as the shortest passage that counts. Windows are not
+shuffled one by one: neighbouring windows travel together under the least hash among the
+suffixes that start in them. It depends on the words alone, so equal windows of any two texts
+meet under the same key, and only windows whose key occurs again are compared one by one.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from runway.llm.text_units import byte_pieces
 from runway.sources.tables import read_table
 
 MIN_WORDS = 50  # every repeated passage of so many words is found
-SPACING = 20  # one position in each run of so many is kept
+SPACING = 20  # at most so many neighbouring windows travel together
 
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 _WORD = re.compile("[^ \t-\r]+")
 _BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2 ** 64
-_ROW_BATCH = 20_000
+_WINDOW_BATCH = 200_000
 
 
 @cache
@@ -62,67 +62,60 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 def minimiser_suffixes(words: np.ndarray, spacing: int, prefix: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the suffixes to keep, and the hash of the first ``prefix`` words of each."""
+    """Where each group of neighbouring windows starts, and the key that its windows share.
+
+    A window has ``prefix + spacing - 1`` words. Its key is the least hash of ``prefix`` words
+    in a row in it. A group has ``spacing`` windows at most, also where a text repeats a few
+    words over and over and all keys are equal.
+    """
     starts = np.arange(len(words) - prefix + 1)
-    if not len(starts):
-        return starts, words[:0]
+    if len(starts) < spacing:
+        return starts[:0], words[:0]
     hashes = _range_hashes(words, starts, starts + prefix)
-    width = min(spacing, len(hashes))
-    least = np.lib.stride_tricks.sliding_window_view(hashes, width).argmin(axis=1)
-    kept = np.unique(least + np.arange(len(least)))
-    # In a text that repeats a few words over and over, all positions tie: thin them out.
-    new = np.append(True, np.diff(hashes[kept]) != 0)
-    run_start = kept[np.maximum.accumulate(np.where(new, np.arange(len(kept)), 0))]
-    step = (kept - run_start) // spacing
-    kept = kept[new | np.append(False, np.diff(step) != 0) | np.append(new[1:], True)]
-    return kept, hashes[kept]
-
-
-def sparse_suffixes(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = SPACING) -> DataFrame:
-    """``key, doc_id, version, at, before, after`` for each kept suffix of each text.
-
-    ``at`` is the suffix's first word (from 0) and ``key`` the hash of its first words.
-    ``before`` and ``after`` hold two bytes for each of the ``spacing - 1`` words next to these,
-    nearest word first: a copied passage never reaches further beyond its outermost common
-    suffixes. ``version`` tells apart rows that share a ``doc_id``.
+    keys = np.lib.stride_tricks.sliding_window_view(hashes, spacing).min(axis=1)
+    at = starts[: len(keys)]
+    new = np.append(True, keys[1:] != keys[:-1])
+    kept = np.flatnonzero((at - np.maximum.accumulate(np.where(new, at, 0))) % spacing == 0)
+    return kept, keys[kept]
+
+
+def window_groups(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = SPACING) -> DataFrame:
+    """``key, doc_id, version, at, windows`` for each group of neighbouring windows of each text.
+
+    ``windows`` has the hash of each window of ``min_words`` words, the first of which starts at
+    word ``at`` (from 0). Equal windows have equal keys. ``version`` tells apart rows that share
+    a ``doc_id``.
     """
     prefix = min_words - spacing + 1
 
-    def suffixes(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "row", "at", "before", "after"]
+    def groups(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            columns = {name: [] for name in names}
+            found, size = [], 0
             for row, text in enumerate(table.column("text").to_pylist()):
                 words = word_hashes(text)
                 at, keys = minimiser_suffixes(words, spacing, prefix)
                 if not len(at):
                     continue
-                short = words.astype("<u2")
-                ahead, back = short.tobytes(), short[::-1].tobytes()
-                n, reach = len(back), 2 * (spacing - 1)
-                columns["key"].append(keys.view("int64"))
-                columns["row"].append(np.full(len(at), row))
-                columns["at"].append(at)
-                for place in (2 * at).tolist():
-                    end = place + 2 * prefix
-                    columns["before"].append(back[n - place : n - place + reach])
-                    columns["after"].append(ahead[end : end + reach])
-                if len(columns["before"]) >= _ROW_BATCH:
-                    yield batch(table, columns)
-                    columns = {name: [] for name in names}
-            if columns["before"]:
-                yield batch(table, columns)
-
-    def batch(table: pa.RecordBatch, columns: dict) -> pa.RecordBatch:
-        rows = pa.array(np.concatenate(columns["row"]))
+                starts = np.arange(len(words) - min_words + 1)
+                windows = _range_hashes(words, starts, starts + min_words)
+                found.append((keys, np.full(len(at), row), at, np.diff(at, append=len(starts)), windows))
+                size += len(windows)
+                if size >= _WINDOW_BATCH:
+                    yield batch(table, found)
+                    found, size = [], 0
+            if found:
+                yield batch(table, found)
+
+    def batch(table: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        keys, rows, at, sizes, windows = map(np.concatenate, zip(*found))
+        ends = np.append(0, np.cumsum(sizes)).astype("int32")
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(np.concatenate(columns["key"])),
-                table.column("doc_id").take(rows),
-                table.column("version").take(rows),
-                pa.array(np.concatenate(columns["at"]).astype("int32")),
-                pa.array(columns["before"], pa.binary()),
-                pa.array(columns["after"], pa.binary()),
+                pa.array(keys.view("int64")),
+                table.column("doc_id").take(pa.array(rows)),
+                table.column("version").take(pa.array(rows)),
+                pa.array(at.astype("int32")),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(windows.view("int64"))),
             ],
             schema.names,
         )
@@ -133,27 +126,50 @@ def sparse_suffixes(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int =
             T.StructField("doc_id", docs.schema["doc_id"].dataType),
             T.StructField("version", T.IntegerType()),
             T.StructField("at", T.IntegerType()),
-            T.StructField("before", T.BinaryType()),
-            T.StructField("after", T.BinaryType()),
+            T.StructField("windows", T.ArrayType(T.LongType())),
         ]
     )
     texts = docs.where("text IS NOT NULL").select("doc_id", F.hash("text").alias("version"), "text")
-    return texts.mapInArrow(suffixes, schema)
-
+    return texts.mapInArrow(groups, schema)
 
-@F.arrow_udf(T.IntegerType())
-def _shared_words(a: pa.Array, b: pa.Array) -> pa.Array:
-    """How many words two contexts have in common from their start; 0 if one is null."""
 
-    def shared(x: bytes | None, y: bytes | None) -> int:
-        if not x or not y:
-            return 0
-        end = min(len(x), len(y))
-        if x[:end] == y[:end]:
-            return end // 2
-        return next(i for i in range(0, end, 2) if x[i : i + 2] != y[i : i + 2]) // 2
+def _repeated_ranges(docs: DataFrame, min_words: int, spacing: int) -> DataFrame:
+    """``doc_id, version, start, end, repeats_earlier``: words of windows that occur again.
 
-    return pa.array(map(shared, a.to_pylist(), b.to_pylist()), pa.int32())
+    Groups with the same windows are told by their order alone, so a passage that many documents
+    share is one row per document and group. Only the first of them is taken apart, to compare
+    its windows with those of groups that agree in part.
+    """
+    place = F.struct("doc_id", "version", "at")
+    alike = Window.partitionBy("key").orderBy("windows", "doc_id", "version", "at")
+    equal = Window.partitionBy("key", "window").orderBy("doc_id", "version", "at")
+    loops = F.size(F.array_distinct("windows")) < F.size("windows")
+    return (
+        window_groups(docs, min_words, spacing)
+        .withColumn("last", F.lag(place).over(alike))
+        .where(F.col("last").isNull() | (F.col("last") != place))  # rows repeated as a whole
+        .withColumn("last", F.lag(place).over(alike))
+        .withColumn("last_windows", F.lag("windows").over(alike))
+        .withColumn("next_windows", F.lead("windows").over(alike))
+        .where(F.col("last_windows").isNotNull() | F.col("next_windows").isNotNull() | loops)
+        .withColumn("copy", F.col("last_windows").eqNullSafe(F.col("windows")))
+        .withColumn("copied", F.col("next_windows").eqNullSafe(F.col("windows")))
+        .withColumn("more", F.when(F.col("copy"), F.size("windows") - 1).otherwise(0))
+        .withColumn("windows", F.when(F.col("copy"), F.array(F.lit(None).cast("long"))).otherwise(F.col("windows")))
+        .select("key", "doc_id", "version", "at", "last", "copy", "copied", "more", F.posexplode("windows"))
+        .withColumn("at", F.col("at") + F.col("pos"))
+        .withColumnRenamed("col", "window")
+        .withColumn("last", F.when(F.col("copy"), F.col("last")).otherwise(F.lag(place).over(equal)))
+        .withColumn("copied", F.col("copied") | F.lead("key").over(equal).isNotNull())
+        .where(F.col("last").isNotNull() | F.col("copied"))
+        .select(
+            "doc_id",
+            "version",
+            F.col("at").alias("start"),
+            (F.col("at") + F.col("more") + min_words).alias("end"),
+            F.col("last").isNotNull().alias("repeats_earlier"),
+        )
+    )
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = SPACING) -> DataFrame:
@@ -162,43 +178,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int
     Finds every passage of ``min_words`` words or more that occurs twice or more in the texts
     of ``docs``, in one document or several. Words are compared, not the blanks between them.
     The occurrence in the document with the smallest ``doc_id`` (nulls first) is the original
-    and has ``repeats_earlier`` false. ``version`` is the hash of the text. Rows that repeat
-    both ``doc_id`` and text count as one document. Null texts have no passages.
-
-    A passage that many documents share sends one small row per document to a task for each
-    of its kept suffixes; these are sorted on disk and compared with their neighbours only.
-    A passage reaches as far as it agrees with either neighbour. Extension compares 16 bits
-    per word, so one passage in 65,536 may end a word late.
+    and has ``repeats_earlier`` false; words have it true only if an earlier occurrence shares
+    them as part of ``min_words`` words or more. ``version`` is the hash of the text. Rows that
+    repeat both ``doc_id`` and text count as one document. Null texts have no passages.
     """
-    prefix = min_words - spacing + 1
-    place = F.struct("doc_id", "version", "at")
-    order = Window.partitionBy("key").orderBy("doc_id", "version", "at")
-    neighbours = {
-        f"{side}_{name}": step(value).over(order)
-        for side, step in (("last", F.lag), ("next", F.lead))
-        for name, value in (("place", place), ("before", F.col("before")), ("after", F.col("after")))
-    }
-    found = (
-        sparse_suffixes(docs, min_words, spacing)
-        .withColumns(neighbours)
-        .withColumn("repeats_earlier", F.coalesce(F.col("last_place") != place, F.lit(False)))
-        .where(F.col("repeats_earlier") | (F.col("next_place") != place))
-        .select(
-            "doc_id",
-            "version",
-            "repeats_earlier",
-            (
-                F.col("at")
-                - F.greatest(_shared_words("before", "last_before"), _shared_words("before", "next_before"))
-            ).alias("start"),
-            (
-                F.col("at")
-                + prefix
-                + F.greatest(_shared_words("after", "last_after"), _shared_words("after", "next_after"))
-            ).alias("end"),
-        )
-    )
-    return _merged(found).where(F.col("n_words") >= min_words)
+    return _merged(_repeated_ranges(docs, min_words, spacing))
 
 
 def _merged(ranges: DataFrame) -> DataFrame:

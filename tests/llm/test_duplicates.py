@@ -96,6 +96,17 @@ def test_repeated_passages_match_brute_force(docs):
     assert kept[32].split() == texts[32][:90] and kept[36].split() == texts[36]
 
 
+def test_short_copies_between_whole_ones_hide_no_passage(docs):
+    rng = random.Random(3)
+    passages = [_words(rng, 60) for _ in range(8)]
+    rows = []
+    for i, passage in enumerate(passages):
+        rows += [(10 * i, passage), (10 * i + 1, passage[i : i + 45]), (10 * i + 2, passage)]
+    found = repeated_passages.repeated_passages(docs([(i, " ".join(words)) for i, words in rows])).collect()
+    want = {(10 * i + copy, 0, 60, copy > 0) for i in range(8) for copy in (0, 2)}
+    assert {(r.doc_id, r.start_word, r.n_words, r.repeats_earlier) for r in found} == want
+
+
 def test_rows_repeated_as_a_whole_are_one_document(docs, prose):
     assert repeated_passages.repeated_passages(docs([(1, prose), (1, prose)])).count() == 0
     assert repeated_passages.repeated_passages(docs([])).count() == 0
