@@ -134,7 +134,9 @@ def window_groups(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = SP
 
 
 def _repeated_ranges(docs: DataFrame, min_words: int, spacing: int) -> DataFrame:
-    """``doc_id, version, start, end, repeats_earlier``: words of windows that occur again.
+    """``doc_id, version, start, end, repeats_earlier, own_end``: words of windows that occur again.
+
+    ``own_end`` is where an earlier occurrence in the same text ends, if there is one.
 
     Groups with the same windows are told by their order alone, so a passage that many documents
     share is one row per document and group. Only the first of them is taken apart, to compare
@@ -168,6 +170,10 @@ def _repeated_ranges(docs: DataFrame, min_words: int, spacing: int) -> DataFrame
             F.col("at").alias("start"),
             (F.col("at") + F.col("more") + min_words).alias("end"),
             F.col("last").isNotNull().alias("repeats_earlier"),
+            F.when(
+                F.col("last.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("last.version") == F.col("version")),
+                F.col("last.at") + min_words,
+            ).alias("own_end"),
         )
     )
 
@@ -219,12 +225,13 @@ def _without(texts: pa.Array, passages: pa.Array) -> pa.Array:
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every passage removed that repeats an earlier one; originals stay.
 
+    Of a passage that overlaps its own repeat, only the words after the original go.
     Documents of which no word is left are dropped; texts that had none to begin with stay.
     ``n_chars`` follows the new text if the column exists.
     """
+    ranges = _repeated_ranges(docs, MIN_WORDS, SPACING).where("repeats_earlier")
     later = (
-        repeated_passages(docs)
-        .where("repeats_earlier")
+        _merged(ranges.withColumn("start", F.greatest("start", "own_end")))
         .groupBy("doc_id", "version")
         .agg(F.collect_list(F.struct("start_word", "n_words")).alias("_passages"))
         .withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"})

@@ -107,6 +107,25 @@ def test_short_copies_between_whole_ones_hide_no_passage(docs):
     assert {(r.doc_id, r.start_word, r.n_words, r.repeats_earlier) for r in found} == want
 
 
+def test_cutting_leaves_every_word_of_a_passage_somewhere(docs):
+    rng = random.Random(2)
+    passage, other = _words(rng, 60), _words(rng, 60)
+    texts = {1: passage[10:55], 2: passage, 3: _words(rng, 9) + passage}  # the first is too short a copy
+    texts |= {4: other[:52], 5: other, 6: other}
+    texts |= {7: ["again"] * 300, 8: ["a", "b", "c"] * 40}
+    table = docs([(i, " ".join(words)) for i, words in texts.items()])
+    kept = {r.doc_id: r.text.split() for r in repeated_passages.cut_repeated_passages(table).collect()}
+    assert kept == {
+        1: texts[1],
+        2: passage,
+        3: texts[3][:9],
+        4: texts[4],
+        5: other[52:],
+        7: ["again"] * 50,
+        8: texts[8][:50],
+    }
+
+
 def test_rows_repeated_as_a_whole_are_one_document(docs, prose):
     assert repeated_passages.repeated_passages(docs([(1, prose), (1, prose)])).count() == 0
     assert repeated_passages.repeated_passages(docs([])).count() == 0
