@@ -24,6 +24,7 @@ SAMPLE = 128  # vectors of a block from which the first window of a query is est
 WIDENING = 1.1
 VERIFIED_SHARE = 0.2  # of a block's vectors, at least, before the search may stop
 BLOCK = 8192  # vectors, and queries, that one task compares at a time
+LENGTH_RATIO = 1.25  # vectors searched together differ in length by no more than this
 TOGETHER = 32  # queries searched at the same time
 SEED = 7
 
@@ -108,6 +109,22 @@ class CollisionIndex:
         return count
 
 
+def search_by_length(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As :meth:`CollisionIndex.search`, with an index for each group of vectors of similar length.
+
+    Short vectors brought to the length of a much longer one would all look equally far away.
+    """
+    groups = np.rint(np.log(np.linalg.norm(vectors, axis=1)) / np.log(LENGTH_RATIO))
+    alike = [groups == group for group in np.unique(groups)]
+    searches = [CollisionIndex(ids[rows], vectors[rows]).search(query_ids, queries, k) for rows in alike]
+    for found in zip(*searches):
+        near, scores = map(np.concatenate, zip(*found))
+        best = np.lexsort((near, -scores))[:k]
+        yield near[best], scores[best]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query its ``k`` nearest vectors found.
 
@@ -141,7 +158,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         found = []
         if block.num_rows and queries.num_rows:
             ids, wanted = matrix(queries)
-            for own_id, (near, scores) in zip(ids, CollisionIndex(*matrix(block)).search(ids, wanted, k)):
+            for own_id, (near, scores) in zip(ids, search_by_length(*matrix(block), ids, wanted, k)):
                 found.append((np.full(len(near), own_id), near, scores))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, t) for t in ("i8", "i8", "f8")]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))

@@ -140,3 +140,16 @@ def test_nearest_vectors_recall_and_order(spark, monkeypatch):
     assert hits >= 0.9 * 600
     few = table.where("vec_id < 4")
     assert nearest_vectors.nearest(few, few, k=10).count() == 12
+
+
+def test_nearest_vectors_of_widely_spread_lengths(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((2000, 64))
+    vectors *= rng.lognormal(0, 0.5, (2000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    rows = nearest_vectors.nearest(table, table.where("vec_id % 40 = 0"), k=20).collect()
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(50), np.arange(0, 2000, 40)] = -np.inf
+    want = {(40 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:20]}
+    assert len(rows) == 1000
+    assert len(want & {(r.query_id, r.vec_id) for r in rows}) >= 990
