@@ -1,46 +1,52 @@
 """Raw comma-separated files on disk, read as whole lines.
 
-The files are read with Spark's CSV source configured to yield each physical line
-as one text column: the separator is a control character that does not occur in
-the data, quoting and escaping are off, and lines end only at ``\\n`` so a
-trailing ``\\r`` stays part of the text. ``header=True`` makes Spark drop exactly
-the first line of every file, also when a large file is split over many tasks, and
-the same reader works for a file stream. Blank lines (empty or white space only)
-are skipped by the reader; they hold a single field and would be dropped by every
-positional scan anyway. A file must not begin with a blank line, since its first line that
-is not blank would then pass for the header.
-
-The only assumption on content is that lines contain neither ``\\x01`` nor
-``\\x00``.
+Lines end only at ``\\n``, so a trailing ``\\r`` stays part of the text. Exactly the first line
+of every file is its header and is dropped, blank or not, also when a large file is split over
+many tasks; the same holds for a file stream. Other blank lines (empty or white space only)
+are skipped; they hold a single field and would be dropped by every positional scan anyway.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-LINE_SCHEMA = "line string"
-
-LINE_OPTIONS = {
-    "header": "true",
-    "sep": "\u0001",
-    "quote": "",
-    "escape": "",
-    "lineSep": "\n",
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "recursiveFileLookup": "true",
-}
+LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # A century: no file is too old for a stream.
 MAX_FILE_AGE = "36500d"
 
 
-def _with_file_name(df: DataFrame) -> DataFrame:
-    return df.select(F.col("_metadata.file_name").alias("file_name"), "line")
+def _without_headers(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each row whose ``first_part_of`` is a file other than that of the row before."""
+    last = pa.array([None], pa.int64())
+    for table in tables:
+        files = table.column("first_part_of")
+        before = pa.concat_arrays([last, files])[:-1]
+        header = pc.and_(pc.is_valid(files), pc.fill_null(pc.not_equal(files, before), True))
+        yield table.select(["file_name", "line"]).filter(pc.invert(header))
+        if len(files):
+            last = files[-1:]
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line`` of all lines but headers and blank ones.
+
+    A task reads the lines of a part of a file in their order, so the first row of a part that
+    starts at byte 0 is line 1.
+    """
+    part = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    rows = lines.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.make_valid_utf8("value").alias("line"),
+        part.alias("first_part_of"),
+    )
+    return rows.mapInArrow(_without_headers, "file_name string, line string").where(F.col("line").rlike("[^\\x00- ]"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,8 +54,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Each file's first line is its header and is not returned.
     """
-    reader = spark.read.options(**LINE_OPTIONS).schema(LINE_SCHEMA)
-    return _with_file_name(reader.csv(path))
+    return _data_lines(spark.read.options(**LINE_OPTIONS).text(path))
 
 
 def stream_lines(
@@ -64,8 +69,8 @@ def stream_lines(
     one is ignored. The default ignores none, so copies that keep old times are read too;
     the query then remembers the name of every file it has read.
     """
-    reader: DataStreamReader = spark.readStream.options(**LINE_OPTIONS).schema(LINE_SCHEMA)
+    reader: DataStreamReader = spark.readStream.options(**LINE_OPTIONS)
     reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _with_file_name(reader.csv(path))
+    return _data_lines(reader.text(path))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from runway.operators.ordering import with_position
 from runway.plans import reports
 from runway.sources import tables
+from runway.sources.files import stream_lines
 from runway.sources.sinks import read_report_lines, write_csv_report, write_text_report
 
 
@@ -90,6 +91,19 @@ def test_raw_file_reader_skips_one_header_per_file(spark, tmp_path):
     assert rows == [("a.csv", "1,2\r"), ("a.csv", "3,4"), ("a.csv", "h1,h2\r"), ("b.csv", "x,y")]
 
 
+def test_a_blank_first_line_is_the_header(spark, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(b"\n1,2\n3,4\n")
+    (folder / "b.csv").write_bytes(b" \r\n5,6\n")
+    (folder / "c.csv").write_bytes(b"h1,h2\n\n7,8\n")
+    want = ["1,2", "3,4", "5,6", "7,8"]
+    assert sorted(r.line for r in reports.read_lines(spark, str(folder)).collect()) == want
+    query = stream_lines(spark, str(folder)).writeStream.format("memory").queryName("blank_first_lines")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.line for r in spark.table("blank_first_lines").collect()) == want
+
+
 def test_raw_file_reader_splits_large_files_without_losing_header_rule(spark, tmp_path):
     folder = tmp_path / "big"
     folder.mkdir()
