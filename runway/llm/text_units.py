@@ -15,12 +15,12 @@ from itertools import chain
 from typing import Any
 
 # The characters of \s in the split patterns: Unicode's White_Space property.
-_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNIT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _BLANK = re.compile(rb"[\t-\r ]")
-_CUT = re.compile(f"[^{_WHITE}](?=[{_WHITE}])")
+_CUT = re.compile(f"[^{WHITE}](?=[{WHITE}])")
 # Between the blanks of a long run and its last one, which a word follows.
-LAST_BLANK = re.compile(f"(?<=[{_WHITE}]{{1000}})(?=[{_WHITE}][^{_WHITE}])")
+LAST_BLANK = re.compile(f"(?<=[{WHITE}]{{1000}})(?=[{WHITE}][^{WHITE}])")
 
 BATCH_CHARS = 1 << 20  # text encoded together, and the longest piece of one text
 KEPT_UNITS = 600_000  # units a task remembers; it starts anew beyond, which bounds its memory
@@ -31,11 +31,11 @@ def tokenizer_path(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def pieces(text: str, size: int = BATCH_CHARS) -> Iterator[str]:
-    """``text`` in pieces of about ``size`` characters, cut only at safe boundaries."""
+def pieces(text: str, size: int = BATCH_CHARS, before_cut: re.Pattern = _CUT) -> Iterator[str]:
+    """``text`` in pieces of about ``size`` characters, cut only after matches of ``before_cut``."""
     start = 0
     while len(text) - start > size:
-        cut = _CUT.search(text, start + size - 1)
+        cut = before_cut.search(text, start + size - 1)
         if not cut:
             break
         yield text[start : cut.end()]
@@ -70,16 +70,19 @@ def batches(texts: Iterable[str | None], size: int = BATCH_CHARS) -> Iterator[li
 
 
 class UnitValues:
-    """What ``encode`` returns for each unit, computed in batches and remembered."""
+    """What ``encode`` returns for each unit (match of ``unit``), computed in batches and remembered."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], keep: int = KEPT_UNITS):
+    def __init__(
+        self, encode: Callable[[list[str]], Iterable[Any]], keep: int = KEPT_UNITS, unit: re.Pattern = _UNIT
+    ):
         self._encode = encode
+        self._unit = unit
         self._keep = keep
         self._known: dict[str, Any] = {}
 
     def of(self, texts: list[str]) -> Iterator[Iterator[Any]]:
         """For each text, the values of its units in order."""
-        units = [_UNIT.findall(text) for text in texts]
+        units = [self._unit.findall(text) for text in texts]
         if len(self._known) > self._keep:
             self._known.clear()
         new = list(set(chain.from_iterable(units)).difference(self._known))
