@@ -55,11 +55,13 @@ def byte_pieces(raw: bytes, size: int = BATCH_CHARS) -> Iterator[bytes]:
     yield raw[start:] if start else raw
 
 
-def batches(texts: Iterable[str | None], size: int = BATCH_CHARS) -> Iterator[list[tuple[int, str]]]:
+def batches(
+    texts: Iterable[str | None], size: int = BATCH_CHARS, before_cut: re.Pattern = _CUT
+) -> Iterator[list[tuple[int, str]]]:
     """Groups of (row number, piece) with about ``size`` characters each; null reads as empty."""
     group, chars = [], 0
     for row, text in enumerate(texts):
-        for piece in pieces(text or "", size):
+        for piece in pieces(text or "", size, before_cut):
             group.append((row, piece))
             chars += len(piece)
             if chars >= size:
@@ -70,19 +72,16 @@ def batches(texts: Iterable[str | None], size: int = BATCH_CHARS) -> Iterator[li
 
 
 class UnitValues:
-    """What ``encode`` returns for each unit (match of ``unit``), computed in batches and remembered."""
+    """What ``encode`` returns for each unit, computed in batches and remembered."""
 
-    def __init__(
-        self, encode: Callable[[list[str]], Iterable[Any]], keep: int = KEPT_UNITS, unit: re.Pattern = _UNIT
-    ):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], keep: int = KEPT_UNITS):
         self._encode = encode
-        self._unit = unit
         self._keep = keep
         self._known: dict[str, Any] = {}
 
     def of(self, texts: list[str]) -> Iterator[Iterator[Any]]:
         """For each text, the values of its units in order."""
-        units = [self._unit.findall(text) for text in texts]
+        units = [_UNIT.findall(text) for text in texts]
         if len(self._known) > self._keep:
             self._known.clear()
         new = list(set(chain.from_iterable(units)).difference(self._known))

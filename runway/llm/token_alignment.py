@@ -23,18 +23,16 @@ from pyspark.sql import types as T
 
 from runway.llm.packing import byte_encoding
 from runway.llm.storage import stored
-from runway.llm.text_units import LAST_BLANK, WHITE, UnitValues, pieces, tokenizer_path
+from runway.llm.text_units import LAST_BLANK, WHITE, batches, tokenizer_path
 from runway.sources.tables import read_table
 
 BYTE_PAIRS, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-KEPT_UNITS = 200_000  # units of text that a task remembers
+ALIGNED_CHARS = 1 << 19  # of texts that are aligned at once
 BLOCK_LINKS = 1 << 20  # links of the documents whose counts are looked up together
-BATCH_CHARS = 1 << 22  # of texts whose results leave a task together
+BATCH_TEXTS = 100  # texts whose results leave a task together
 
 # No token of either vocabulary goes on from a character that isn't white to a space, so texts
 # can be cut there, and both make the same tokens of the parts.
-_CONTROL_WHITE = WHITE.replace(" ", "", 1)
-_UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:[{_CONTROL_WHITE}][{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+")
 _BEFORE_SPACE = re.compile(f"[^{WHITE}](?= )")
 
 
@@ -65,7 +63,7 @@ class Alignment:
 
     def __init__(self, a_bytes: np.ndarray, b_bytes: np.ndarray):
         self._a, self._b = (np.append(0, np.cumsum(lengths)) for lengths in (a_bytes, b_bytes))
-        self.ends = np.intersect1d(self._a[1:], self._b[1:])  # where groups end
+        self.ends = np.intersect1d(self._a[1:], self._b[1:], assume_unique=True)  # where groups end
         self.a_after, self.b_after = (np.searchsorted(x, self.ends) for x in (self._a, self._b))
 
     def overlaps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,15 +92,15 @@ class Alignment:
         return np.diff(of_group.starts)[of_a.columns]
 
 
-class UnitAlignment(NamedTuple):
-    """What a unit of text adds to its document."""
+class TextAlignment(NamedTuple):
+    """The aligned tokens of a text, as columns of :func:`align_documents`."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    n_group_mates: int
-    groups: str
-    links: bytes
+    n_a: int = 0
+    n_b: int = 0
+    n_groups: int = 0
+    n_group_mates: int = 0
+    groups: str = ""
+    links: bytes = b""
 
 
 class Vocabularies:
@@ -119,7 +117,6 @@ class Vocabularies:
         self._b_sizes = np.array([len(token) for token in self._b_tokens])
         self._a_names = self._names(len(a_tokens), "|")
         self._b_names = self._names(len(self._b_tokens), ";")
-        self.units = UnitValues(self._align_units, KEPT_UNITS, _UNIT)
 
     @staticmethod
     def _names(size: int, last: str) -> np.ndarray:
@@ -130,40 +127,36 @@ class Vocabularies:
         piece = self._b.id_to_piece(number)
         return bytes([int(piece[3:5], 16)]) if self._b.is_byte(number) else piece.replace("▁", " ").encode()
 
-    def a_ids(self, unit: str) -> list[int]:
+    def a_ids(self, text: str) -> np.ndarray:
         try:
-            return self._a.encode_ordinary(unit)
+            found = [self._a.encode_to_numpy(text, disallowed_special=())]
         except ValueError:  # too many blanks in a row for the split pattern
-            return list(chain.from_iterable(map(self._a.encode_ordinary, LAST_BLANK.split(unit))))
-
-    def b_ids(self, units: list[str]) -> list[list[int]]:
-        """The library puts a space before each text, so that of the unit is left out."""
-        found = self._b.encode([unit[1:] for unit in units], num_threads=1)
-        return [ids or [self._b.piece_to_id("▁")] for ids in found]
-
-    def align(self, a_ids: np.ndarray, b_ids: np.ndarray) -> Alignment:
-        return Alignment(self._a_sizes[a_ids], self._b_sizes[b_ids])
-
-    def _align_units(self, units: list[str]) -> Iterator[UnitAlignment | None]:
-        """All units are laid end to end and aligned at once; null for units that B alters."""
-        b_ids = self.b_ids(units)
-        same = [b"".join(map(self._b_tokens.__getitem__, ids)) == unit.encode() for unit, ids in zip(units, b_ids)]
-        a_ids = [self.a_ids(unit) if kept else [] for unit, kept in zip(units, same)]
-        b_ids = [ids if kept else [] for ids, kept in zip(b_ids, same)]
-        a, b = (np.fromiter(chain.from_iterable(ids), "int64") for ids in (a_ids, b_ids))
+            found = [self._a.encode_to_numpy(part, disallowed_special=()) for part in LAST_BLANK.split(text)]
+        return np.concatenate(found).astype("int64")
+
+    def b_ids(self, text: str) -> list[int]:
+        """The library puts a space before each text, so the one that ``text`` begins with is left out."""
+        return self._b.encode(text[1:]) or [self._b.piece_to_id("▁")]
+
+    def _align(self, texts: list[str]) -> Iterator[TextAlignment | None]:
+        """Each text begins with a space. All are laid end to end and aligned at once; null if B alters one."""
+        b_ids = [self.b_ids(text) for text in texts]
+        same = [b"".join(map(self._b_tokens.__getitem__, ids)) == text.encode() for text, ids in zip(texts, b_ids)]
+        a_ids = [self.a_ids(text) if kept else np.zeros(0, "int64") for text, kept in zip(texts, same)]
+        b_ids = [np.array(ids if kept else [], "int64") for ids, kept in zip(b_ids, same)]
+        a, b = np.concatenate(a_ids), np.concatenate(b_ids)
         a_end, b_end = (np.cumsum([0, *map(len, ids)]) for ids in (a_ids, b_ids))
-        aligned = self.align(a, b)
+        aligned = Alignment(self._a_sizes[a], self._b_sizes[b])
         first, second, _ = aligned.overlaps()
         links = (a[first] << 32 | b[second]).astype("<i8")
         link_end = np.searchsorted(first, a_end)
         group_end = np.searchsorted(aligned.a_after, a_end, "right")
-        texts = self._group_texts(a, b, aligned)
         mates = np.append(0, np.cumsum(aligned.count_group_mates()))[a_end]
         counts = np.diff([a_end, b_end, group_end, mates]).T.tolist()
-        text_end = a_end + b_end
+        names, name_end = self._group_texts(a, b, aligned), a_end + b_end
         for i, kept in enumerate(same):
-            groups = "".join(texts[text_end[i] : text_end[i + 1]])
-            yield UnitAlignment(*counts[i], groups, links[link_end[i] : link_end[i + 1]].tobytes()) if kept else None
+            groups = "".join(names[name_end[i] : name_end[i + 1]])
+            yield TextAlignment(*counts[i], groups, links[link_end[i] : link_end[i + 1]].tobytes()) if kept else None
 
     def _group_texts(self, a: np.ndarray, b: np.ndarray, aligned: Alignment) -> np.ndarray:
         """The ids of each group, those of A before those of B, each with the mark that follows it."""
@@ -177,18 +170,22 @@ class Vocabularies:
             texts[np.arange(len(ids)) + np.repeat(others, size)] = names[last, ids]
         return texts
 
-    def align_text(self, text: str | None) -> UnitAlignment:
-        """The alignment of a whole text with a space before it; all zero if B alters the text."""
-        totals, groups, links = np.zeros(4, dtype="int64"), [], []
-        for piece in pieces(" " + text, before_cut=_BEFORE_SPACE) if text else ():
-            units = list(chain.from_iterable(self.units.of([piece])))
-            if None in units:
-                return UnitAlignment(0, 0, 0, 0, "", b"")
-            *sizes, texts, codes = zip(*units)
-            totals += [sum(size) for size in sizes]
-            groups.append("".join(texts))
-            links.append(b"".join(codes))
-        return UnitAlignment(*totals.tolist(), "".join(groups)[:-1], b"".join(links))
+    def align_texts(self, texts: list[str | None]) -> list[TextAlignment]:
+        """The alignment of each whole text with a space before it; all zero if B alters the text."""
+        parts: list[list[TextAlignment | None]] = [[] for _ in texts]
+        for group in batches((text and " " + text for text in texts), ALIGNED_CHARS, _BEFORE_SPACE):
+            rows, pieces = zip(*group)
+            for row, part in zip(rows, self._align(pieces)):
+                parts[row].append(part)
+        return list(map(_joined, parts))
+
+
+def _joined(parts: list[TextAlignment | None]) -> TextAlignment:
+    """The alignment of a text from those of its pieces."""
+    if None in parts:
+        return TextAlignment()
+    *counts, groups, links = zip(*parts)
+    return TextAlignment(*map(sum, counts), "".join(groups)[:-1], b"".join(links))
 
 
 @cache
@@ -213,34 +210,19 @@ def align_documents(
     """
     counts = ["n_a", "n_b", "n_groups", "n_group_mates"]
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = _vocabularies(*(tokenizer_path(name, folder) for name in (a_vocabulary, b_vocabulary)))
-        block, in_block = TaskContext.get().partitionId() << 32, 0
-
-        def result(ids: pa.Array, found: list[UnitAlignment], blocks: list[int]) -> pa.RecordBatch:
-            *numbers, groups, links = zip(*found)
-            ends = np.cumsum([0, *(len(codes) // 8 for codes in links)]).astype("int32")
-            codes = np.frombuffer(b"".join(links), "<i8")
-            columns = [ids, blocks, *numbers, groups, pa.ListArray.from_arrays(ends, codes)]
-            return pa.RecordBatch.from_arrays(
-                [x if isinstance(x, pa.Array) else pa.array(x) for x in columns], schema.names
-            )
-
-        for batch in batches:
-            ids, texts = batch.column("doc_id"), batch.column("text")
-            found, blocks, size, first = [], [], 0, 0
-            for row, text in enumerate(texts):
-                found.append(vocabularies.align_text(text.as_py()))
-                blocks.append(block)
-                in_block += len(found[-1].links) // 8
-                size += len(found[-1].groups)
-                if in_block >= BLOCK_LINKS:
-                    block, in_block = block + 1, 0
-                if size >= BATCH_CHARS:
-                    yield result(ids[first : row + 1], found, blocks)
-                    found, blocks, size, first = [], [], 0, row + 1
-            if found:
-                yield result(ids[first:], found, blocks)
+        first_block, before = TaskContext.get().partitionId() << 32, 0
+        for table in tables:
+            for first in range(0, table.num_rows, BATCH_TEXTS):
+                part = table.slice(first, BATCH_TEXTS)
+                *numbers, groups, links = zip(*vocabularies.align_texts(part.column("text").to_pylist()))
+                ends = np.cumsum([0, *(len(codes) // 8 for codes in links)])
+                blocks = first_block + (before + ends[:-1]) // BLOCK_LINKS
+                before += ends[-1]
+                codes = pa.ListArray.from_arrays(ends.astype("int32"), np.frombuffer(b"".join(links), "<i8"))
+                columns = [part.column("doc_id"), *map(pa.array, [blocks, *numbers, groups]), codes]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     schema = T.StructType(
         [

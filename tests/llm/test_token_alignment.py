@@ -94,12 +94,14 @@ def test_documents_match_a_plain_loop(docs, encode, monkeypatch):
         assert row.n_group_mates == mates
 
 
-def test_long_texts_are_aligned_in_pieces(monkeypatch, encode):
-    vocabularies = alignment._vocabularies(*(tokenizer_path(n, None) for n in (alignment.BYTE_PAIRS, alignment.PIECES)))
-    whole = vocabularies.align_text(TEXTS[5] * 50)
-    cut = alignment.pieces
-    monkeypatch.setattr(alignment, "pieces", lambda text, before_cut: cut(text, 10, before_cut))
-    assert vocabularies.align_text(TEXTS[5] * 50) == whole
+def test_long_texts_are_aligned_in_pieces(monkeypatch):
+    paths = [tokenizer_path(name, None) for name in (alignment.BYTE_PAIRS, alignment.PIECES)]
+    vocabularies = alignment.Vocabularies(*paths)
+    texts = [TEXTS[5] * 50, None, TEXTS[4], TEXTS[8] + " and more" * 20]
+    whole = vocabularies.align_texts(texts)
+    monkeypatch.setattr(alignment, "ALIGNED_CHARS", 10)
+    assert vocabularies.align_texts(texts) == whole
+    assert [found.n_a > 0 for found in whole] == [True, False, True, False]
 
 
 def test_products_are_those_of_dense_matrices():
