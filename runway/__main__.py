@@ -3,6 +3,7 @@
     spark-submit --py-files runway.zip runway/__main__.py top-airports --flights DIR --out DIR [--year 1994] [--k 3]
     python -m runway avg-delay-by-carrier --flights DIR --airlines DIR --out DIR
     python -m runway popular-aircraft-types --flights DIR --airlines DIR --aircrafts DIR --out DIR
+    python -m runway load-flights --flights DIR --out DIR
     python -m runway departures-stream --flights DIR --table DIR --checkpoint DIR [--available-now]
 
 Input folders hold raw comma-separated files with one header line each.
@@ -12,8 +13,9 @@ from __future__ import annotations
 
 import argparse
 
-from runway.plans import reports
+from runway.plans import reports, typed_flights
 from runway.session import build_session
+from runway.sources.files import number_lines
 from runway.streaming import incremental
 
 US = "United States"
@@ -46,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("popular-aircraft-types", "popular-aircraft-types-global", "busiest-aircraft"):
         job(name, airlines=True, aircrafts=True, year=False, k=5, country=True)
 
+    job("load-flights", year=False)
     job("publish", airlines=True, aircrafts=True, country=True)
 
     for name, airlines in (("departures-stream", False), ("delay-stream", True)):
@@ -83,6 +86,9 @@ def main(argv: list[str] | None = None) -> None:
         reports.publish_reports(
             spark, args.flights, args.airlines, args.aircrafts, args.out, args.year, args.country
         )
+    elif args.job == "load-flights":
+        lines = number_lines(spark, args.flights, recursiveFileLookup="true")
+        typed_flights.load_flight_files(lines, args.out)
     else:
         common = dict(
             year=args.year,

@@ -40,13 +40,28 @@ def all_present(*cols: Column | str) -> Column:
 
 
 def fits_clock(c: Column | str) -> Column:
-    """True when the text starts with a lenient ``h:m:s``.
+    """True when the text starts with a lenient ``h:m:s`` that the delay jobs can read.
 
-    The common ``dd:dd:dd`` layout is recognised first without a regular
-    expression; Spark evaluates the pattern only when that test is false.
+    Its numbers and its milliseconds must fit a 64-bit integer. The common ``dd:dd:dd``
+    layout is recognised first without a regular expression; Spark evaluates the pattern
+    only when that test is false.
     """
     col = _col(c)
-    return is_canonical(col) | col.rlike(CLOCK_PATTERN)
+    return is_canonical(col) | _bounded_seconds(col).isNotNull()
+
+
+def _bounded_seconds(col: Column) -> Column:
+    """Seconds by the lenient pattern; null when the text or a number doesn't fit."""
+    h, m, s = (F.regexp_extract(col, CLOCK_PATTERN, i).try_cast("bigint") for i in (1, 2, 3))
+    total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
+    return F.call_function("div", F.try_multiply(total, F.lit(1000)), F.lit(1000))
+
+
+def readable_seconds(c: Column | str) -> Column:
+    """Seconds after midnight, or null for whatever is missing or can't be read; never fails."""
+    col = _col(c)
+    h, m, s = (F.substring(col, start, 2).cast("bigint") for start in (1, 4, 7))
+    return F.when(is_canonical(col), h * 3600 + m * 60 + s).otherwise(_bounded_seconds(col))
 
 
 def pattern_seconds(c: Column | str) -> Column:
@@ -75,6 +90,14 @@ def lenient_seconds(c: Column | str) -> Column:
     return F.when(is_canonical(col), h * 3600 + m * 60 + s).otherwise(pattern_seconds(col))
 
 
+DAY_S = 24 * 60 * 60
+
+
+def shortest_way(seconds: Column) -> Column:
+    """A difference of two clock times, moved by whole days to above -12 up to 12 hours."""
+    return F.lit(DAY_S // 2) - F.pmod(F.lit(DAY_S // 2) - seconds, F.lit(DAY_S))
+
+
 def _unreadable(col: Column, name: str) -> Column:
     return F.raise_error(F.concat(F.lit(f"unreadable clock time in {name}: '"), col, F.lit("'")))
 

@@ -172,6 +172,15 @@ def clock_seconds_sql(col: str) -> str:
     )
 
 
+def readable_seconds_sql(col: str) -> str:
+    """DuckDB expression: lenient seconds of ``col``, null when it is missing or doesn't fit."""
+    h, m, s = (
+        f"TRY_CAST(regexp_extract({col}, {CLOCK_PATTERN_SQL}, {i}) AS BIGINT)::HUGEINT" for i in (1, 2, 3)
+    )
+    total = f"({h} * 3600 + {m} * 60 + {s})"
+    return f"CASE WHEN TRY_CAST(1000 * {total} AS BIGINT) IS NOT NULL THEN CAST({total} AS BIGINT) END"
+
+
 COMPLETE_TIMES_SQL = " AND ".join(f"{c} IS NOT NULL AND {c} <> ''" for c in TIME_COLUMNS)
 
 FILTER_YEAR_SQL = "SELECT * FROM flights WHERE contains(flight_date, '1994')"
@@ -192,7 +201,7 @@ CLOCK_SECONDS_SQL = (
 
 INVALID_TIME_ROWS_SQL = " UNION ALL ".join(
     f"SELECT flight_id, '{c}' AS \"column\", {c} AS value FROM flights "
-    f"WHERE {c} IS NOT NULL AND {c} <> '' AND NOT regexp_matches({c}, {CLOCK_PATTERN_SQL})"
+    f"WHERE {c} IS NOT NULL AND {c} <> '' AND ({readable_seconds_sql(c)}) IS NULL"
     for c in TIME_COLUMNS
 )
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -57,6 +57,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _data_lines(spark.read.options(**LINE_OPTIONS).text(path))
 
 
+def number_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """``file_name, line_no, line`` of every line of the files below ``path``, numbered from 1 in each file.
+
+    A part of a file is read in order by one task, so a line's number is the count of lines in the
+    parts before it plus its place in its own. Only one small row per part is shuffled.
+    """
+    raw = spark.read.options(lineSep="\n", **options).text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    parts = raw.groupBy("file", "start").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    first_number = F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1 - F.col("first")
+    numbered = raw.join(parts.select("file", "start", first_number.alias("shift")), ["file", "start"])
+    return numbered.select("file_name", (F.col("shift") + F.col("place")).alias("line_no"), "line")
+
+
 def stream_lines(
     spark: SparkSession,
     path: str,

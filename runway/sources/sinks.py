@@ -12,13 +12,12 @@ is deleted: earlier runs stay until someone removes them. A target that holds an
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runway.sources.versions import entries, newest_complete
+from runway.sources.versions import newest_complete, next_version
 
 # CSV writer options: no header, white space kept, a field holding the separator or a
 # double quote is quoted with doubled inner quotes, empty text written as nothing.
@@ -37,15 +36,6 @@ CSV_WRITE_OPTIONS = {
 RUN_PREFIX = "run-"
 
 
-def _new_run(spark: SparkSession, path: str) -> str:
-    """A new subfolder of the report folder ``path``, last by name."""
-    found = entries(spark, path)
-    if any(not name.startswith(RUN_PREFIX) for name in found):
-        raise ValueError(f"output target {path} holds files that are no reports; write the report to another folder")
-    number = int(found[0].split("-")[1]) + 1 if found else 1
-    return f"{path.rstrip('/')}/{RUN_PREFIX}{number:010d}-{uuid.uuid4().hex}"
-
-
 def _single_ordered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(*order)
 
@@ -54,7 +44,7 @@ def write_text_report(
     df: DataFrame, line: Column | str, order: Sequence[Column | str], path: str
 ) -> None:
     """Write one text line per row, in ``order``, as the newest report in ``path``."""
-    run = _new_run(df.sparkSession, path)
+    run = next_version(df.sparkSession, path, RUN_PREFIX)
     line_col = F.col(line) if isinstance(line, str) else line
     ordered = _single_ordered(df, order).select(line_col.alias("value"))
     ordered.write.option("lineSep", "\n").text(run)
@@ -64,7 +54,7 @@ def write_csv_report(
     df: DataFrame, columns: Sequence[str], order: Sequence[Column | str], path: str
 ) -> None:
     """Write headerless CSV records of ``columns``, in ``order``, as the newest report in ``path``."""
-    run = _new_run(df.sparkSession, path)
+    run = next_version(df.sparkSession, path, RUN_PREFIX)
     ordered = _single_ordered(df, order).select(*columns)
     ordered.write.options(**CSV_WRITE_OPTIONS).csv(run)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FLIGHTS = "flights"
+FLIGHT_RECEIPTS = "flight_receipts"
 AIRLINES = "airlines"
 AIRCRAFTS = "aircrafts"
 FLIGHT_LINES = "flight_lines"
@@ -30,6 +31,7 @@ SCHEMAS = {
         "origin string, destination string, tail_number string, sched_dep string, "
         "sched_arr string, actual_dep string, actual_arr string, distance string"
     ),
+    FLIGHT_RECEIPTS: "flight_id bigint, received_on string",
     AIRLINES: "carrier_code string, airline_name string, country string",
     AIRCRAFTS: (
         "tail_number string, aircraft_type string, manufacturer string, issue_date string, "
@@ -52,6 +54,11 @@ def flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FLIGHTS)
 
 
+def flight_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each flight was first delivered: ``flight_id, received_on``."""
+    return read_table(spark, folder, FLIGHT_RECEIPTS)
+
+
 def airlines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, AIRLINES)
 

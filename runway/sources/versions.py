@@ -6,6 +6,8 @@ see either the old result or the new one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +32,18 @@ def newest_complete(spark: SparkSession, path: str, prefix: str) -> str:
             if fs.exists(marker):
                 return f"{path.rstrip('/')}/{name}"
     raise FileNotFoundError(f"no complete result in {path} yet")
+
+
+def next_version(spark: SparkSession, path: str, prefix: str) -> str:
+    """A new subfolder of ``path``, last by name; a folder that holds anything else is refused."""
+    found = entries(spark, path)
+    if any(not name.startswith(prefix) for name in found):
+        raise ValueError(f"{path} holds files that are no reports or tables of this job; choose another folder")
+    number = int(found[0].removeprefix(prefix).split("-")[0]) + 1 if found else 1
+    return f"{path.rstrip('/')}/{prefix}{number:010d}-{uuid.uuid4().hex}"
+
+
+def mark_complete(spark: SparkSession, version: str) -> None:
+    """Let readers see a subfolder that was written in several steps."""
+    marker, fs = filesystem(spark, f"{version}/_SUCCESS")
+    fs.create(marker).close()

@@ -8,7 +8,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("flights", "flight_lines", "airlines", "aircrafts", "dimension_lines")
+TABLES = ("flights", "flight_receipts", "flight_lines", "airlines", "aircrafts", "dimension_lines")
 
 
 def normalise(value):
