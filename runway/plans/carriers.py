@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.functions.clock import is_present, present_clock_seconds
+from runway.functions.clock import DAY_S, is_present, present_clock_seconds
 from runway.functions.text import or_empty
 from runway.operators.filters import filter_year
 from runway.plans.airports import DATA_YEARS, each_year, years_in
@@ -25,7 +25,7 @@ from runway.sources import tables
 
 # An arrival counts as on time up to this many minutes after its schedule.
 ON_TIME_MINUTES = 15
-DAY_S = 24 * 60 * 60
+
 
 # Text a cancelled flight may carry as its actual departure, after trimming.
 CANCELLED_MARKS = ("", "CNL")
