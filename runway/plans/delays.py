@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.functions.clock import present_clock_seconds
@@ -39,6 +39,14 @@ from runway.sources.sinks import read_report_lines, write_csv_report, write_text
 
 US = "United States"
 
+# Code of flights without one. No airline has it, so they drop out of the joins; as a null, Spark
+# would drop them before their times are read, and an unreadable one would go unnoticed.
+NO_CODE = "\0"
+
+
+def _code() -> Column:
+    return F.coalesce("carrier_code", F.lit(NO_CODE)).alias("carrier_code")
+
 
 def flight_delays(flights: DataFrame) -> DataFrame:
     """``flight_id, carrier_code, delay_ms`` of every flight with complete times."""
@@ -48,7 +56,7 @@ def flight_delays(flights: DataFrame) -> DataFrame:
 def year_delays(flights: DataFrame, year: str) -> DataFrame:
     """``carrier_code, delay_ms`` of the qualifying flights of ``year``."""
     qualifying = filter_complete_times(filter_year(flights, year))
-    return qualifying.select("carrier_code", delay_ms().alias("delay_ms"))
+    return qualifying.select(_code(), delay_ms().alias("delay_ms"))
 
 
 def us_names_per_code(airlines: DataFrame, country: str) -> DataFrame:
@@ -111,7 +119,7 @@ def avg_delay_by_carrier_by_year(
     """
     summed = delay_totals(
         filter_complete_times(flights).select(
-            years_in("flight_date", years).alias("years"), "carrier_code", delay_ms().alias("delay_ms")
+            years_in("flight_date", years).alias("years"), _code(), delay_ms().alias("delay_ms")
         ),
         ("years", "carrier_code"),
     )

@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
 from runway.operators.aggregates import count_by_airport
-from runway.operators.filters import filter_country_ranked, filter_year
+from runway.operators.filters import filter_country, filter_country_ranked, filter_year
+from runway.operators.joins import join_airline_delays
 from runway.plans import aircraft, airports, carriers, delays
 
 FLIGHT_SCHEMA = (
@@ -27,18 +28,27 @@ def flight(i, code, date, origin="AAA", tail="T1", times=("08:00:00", "10:00:00"
     return (i, code, "1", date, origin, "BBB", tail, *times, "100")
 
 
-def test_bad_time_in_qualifying_row_fails_for_any_carrier(spark):
+@pytest.mark.parametrize("code", ["ZZ", "none", None])
+@pytest.mark.parametrize(
+    "job",
+    [
+        delays.avg_delay_by_carrier,
+        delays.avg_delay_by_name,
+        delays.avg_delay_by_carrier_by_year,
+        lambda flights, airlines: join_airline_delays(
+            delays.year_delays(flights, "1994"), filter_country(airlines, US)
+        ),
+    ],
+)
+def test_bad_time_in_qualifying_row_fails_for_any_carrier(spark, job, code):
+    """A flight of a carrier abroad, of an unknown one or of none is read all the same."""
+    bad = ("08:00:00", "10:00:00", "8h10", "10:00:00")
     flights = spark.createDataFrame(
-        [
-            flight(1, "AA", "1994-01-01"),
-            # Not a US carrier, yet its qualifying flight is parsed and fails the job.
-            flight(2, "ZZ", "1994-01-02", times=("08:00:00", "10:00:00", "8h10", "10:00:00")),
-        ],
-        FLIGHT_SCHEMA,
+        [flight(1, "AA", "1994-01-01"), flight(2, code, "1994-01-02", times=bad)], FLIGHT_SCHEMA
     )
     airlines = spark.createDataFrame([("AA", "Alpha", US), ("ZZ", "Zed", "Canada")], AIRLINE_SCHEMA)
     with pytest.raises((CapturedException, PySparkException), match="unreadable clock time"):
-        delays.avg_delay_by_carrier(flights, airlines).collect()
+        job(flights, airlines).collect()
 
 
 def test_bad_time_outside_the_year_or_incomplete_is_ignored(spark):
