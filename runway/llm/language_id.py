@@ -10,7 +10,7 @@ scored by one matrix product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,8 @@ from runway.sources.tables import read_table
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 200  # labelled texts that the model learns from, at most
 LANDMARKS_PER_LANGUAGE = 40
+SAMPLE_CHARS = 100_000  # of each of them, at most
+MIN_SCORE = 0.2  # a text that scores less is too unlike all languages to be called one of them
 RIDGE = 1e-3
 FOLDS = 5
 
@@ -99,7 +101,8 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     """At most ``per_language`` texts of each ``lang``, chosen by a hash of ``doc_id``.
 
     Rows are ranked without their texts. The chosen ids, as bounded as the sample itself, are
-    then sent to every task, so that no other text leaves its place.
+    then sent to every task, so that no other text leaves its place. Rows that share ``lang`` and
+    ``doc_id`` count as one.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -109,7 +112,8 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
         .where(F.col("place") <= per_language)
         .select("lang", "doc_id")
     )
-    return docs.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").select("doc_id", "text", "lang")
+    rows = docs.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").select("doc_id", "text", "lang")
+    return rows.dropDuplicates(["lang", "doc_id"])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -121,10 +125,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Train on a bounded sample of the labelled documents that aren't held out.
 
-    The sample, at most ``per_language`` texts for each language, is the only text that
-    reaches the driver.
+    The sample, at most ``per_language`` texts for each language and 100,000 characters of each,
+    is the only text that reaches the driver.
     """
-    rows = labelled_sample(docs.where(~held_out()), per_language).orderBy("doc_id", "text").collect()
+    sample = labelled_sample(docs.where(~held_out()), per_language)
+    rows = sample.withColumn("text", F.substring("text", 1, SAMPLE_CHARS)).orderBy("doc_id", "text").collect()
     return train([row["text"] for row in rows], [row["lang"] for row in rows])
 
 
@@ -159,15 +164,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language, learnt from the labels of ``docs``.
+def keep_identified(
+    docs: DataFrame, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The documents whose text is in one of ``languages`` (default: any), learnt from the labels of ``docs``.
 
-    Texts that are null or have no letter go. If no document has a label, nothing can be
-    identified, and only these texts go as well.
+    Texts that are null, have no letter, or score less than ``min_score`` go. Those that stay get
+    the language found as ``lang`` if they had none; nothing else about them changes. If no document
+    has a label, nothing can be identified, and only texts without a letter go.
     """
-    found = identify_languages(docs, learn_languages(docs))
-    unlabelled = F.col("text").rlike(r"\p{L}") & (F.col("score") == 0)
-    return found.where((F.col("lang_pred") != UNKNOWN) | unlabelled).select(*docs.columns)
+    model = learn_languages(docs)
+    rows = docs.select("text", F.struct("*").alias("document"))
+    if not model.languages:
+        return rows.where(F.col("text").rlike(r"\p{L}")).select("document.*")
+    found = F.col("lang_pred") != UNKNOWN if languages is None else F.col("lang_pred").isin(*languages)
+    named = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
+    return (
+        identify_languages(rows, model)
+        .where(found & (F.col("score") >= min_score))
+        .select(named.alias("document"))
+        .select("document.*")
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

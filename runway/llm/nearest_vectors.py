@@ -88,10 +88,16 @@ class CollisionIndex:
         return found
 
     def _first_window(self, centre: np.ndarray) -> float:
-        """Half a width at which ``VERIFIED_SHARE`` of the vectors probably pass the threshold."""
+        """Half a width at which ``VERIFIED_SHARE`` of the vectors probably pass the threshold.
+
+        Where so many vectors equal the query, that would be 0, which no widening changes, so it
+        is the least distance of another one.
+        """
         needed = int(np.ceil(THRESHOLD * LINES)) - 1
         widths = np.partition(np.abs(self._sample - centre), needed, axis=1)[:, needed]
-        return WIDENING * np.quantile(widths, VERIFIED_SHARE)
+        apart = widths[widths > 0]
+        least = apart.min() if len(apart) else np.ptp(self._sorted) + 1
+        return max(WIDENING * np.quantile(widths, VERIFIED_SHARE), least)
 
     def _collisions(self, centres: np.ndarray, half: np.ndarray) -> np.ndarray:
         """On how many lines each vector lies within ``half`` of each query.
@@ -131,7 +137,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both tables have ``vec_id`` and ``embedding``. Nearness is the inner product in double
     precision; ties go to the smaller ``vec_id``. A query is not compared with vectors of its
     own id, nor with vectors of another dimension. Vectors that are null, zero or not finite
-    take no part, nor do rows without an id; repeated rows are found once each.
+    take no part, nor do rows without an id. Rows that share a ``vec_id`` are one vector or query.
 
     Vectors and queries are dealt into blocks by a hash of their ids, and every block of
     queries meets every block of vectors. Each meeting returns at most ``k`` rows a query.
@@ -151,8 +157,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     asked = kept[1].withColumn("query_block", own[1]).withColumn("block", every[0])
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and vectors; rows that repeat an id are in the same block, and one of them stays."""
         flat = table.column("embedding").combine_chunks().flatten().to_numpy()
-        return table.column("vec_id").to_numpy(), flat.reshape(table.num_rows, -1)
+        ids, rows = np.unique(table.column("vec_id").to_numpy(), return_index=True)
+        return ids, flat.reshape(table.num_rows, -1)[rows]
 
     def meet(block: pa.Table, queries: pa.Table) -> pa.Table:
         found = []

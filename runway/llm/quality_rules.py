@@ -167,7 +167,8 @@ def judge_quality(
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their own columns only."""
-    return judge_quality(docs).where("kept").select(*[docs[name] for name in docs.columns])
+    rows = docs.select("text", F.struct("*").alias("document"))
+    return judge_quality(rows).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

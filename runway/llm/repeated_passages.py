@@ -233,14 +233,16 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     later = (
         _merged(ranges.withColumn("start", F.greatest("start", "own_end")))
         .groupBy("doc_id", "version")
-        .agg(F.collect_list(F.struct("start_word", "n_words")).alias("_passages"))
-        .withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"})
+        .agg(F.collect_list(F.struct("start_word", "n_words")).alias("passages"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.hash("text") == F.col("_version"))
-    cut = docs.join(later, same, "left").withColumn("text", _without("text", "_passages"))
+    rows = docs.select(F.struct("*").alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.hash("document.text") == F.col("version"))
+    cut = rows.join(later, same, "left").withColumn("left", _without("document.text", "passages"))
+    changed = F.col("document").withField("text", F.col("left"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where(F.col("_passages").isNull() | F.col("text").rlike("[^ \t-\r]")).select(*docs.columns)
+        changed = changed.withField("n_chars", F.length("left").cast(docs.schema["n_chars"].dataType))
+    kept = F.col("passages").isNull() | F.col("left").rlike("[^ \t-\r]")
+    return cut.where(kept).select(changed.alias("document")).select("document.*")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -191,16 +191,17 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``.
 
     A document without a ``doc_id`` is kept only where no other of its group has one. Texts
-    without words, null ones included, are duplicates of each other.
+    without words, null ones included, are duplicates of each other. Of rows that share both id
+    and text, one stays.
+
+    The choice is made on ids and fingerprints alone; texts move once, to meet the ids kept.
     """
-    marked = stored(docs.withColumn("fingerprint", text_fingerprint("text")), "fingerprints")
-    order = Window.partitionBy("root").orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return (
-        group_near_duplicates(marked)
-        .withColumn("place", F.row_number().over(order))
-        .where("place = 1")
-        .select(*docs.columns)
-    )
+    key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key")
+    marked = stored(docs.select("doc_id", key, text_fingerprint("text").alias("fingerprint")), "fingerprints")
+    order = Window.partitionBy("root").orderBy(F.col("doc_id").asc_nulls_last(), "key.version")
+    kept = group_near_duplicates(marked).withColumn("place", F.row_number().over(order)).where("place = 1")
+    whole = docs.select(key, F.struct("*").alias("document"))
+    return whole.join(kept.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
