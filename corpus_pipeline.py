@@ -14,7 +14,7 @@ from runway.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text is in no language."""
+    """Drop documents whose text is in no language, and name that of the others where it is missing."""
     return language_id.keep_identified(docs)
 
 
@@ -34,8 +34,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
-    return packing.packed_documents(docs)
+    """Tokenise the documents and pack them into sequences: pieces with their ids and their place."""
+    return packing.pack_pieces(packing.cut_documents(docs))
 
 
 STAGES = [
