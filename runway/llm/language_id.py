@@ -133,8 +133,8 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     return train([row["text"] for row in rows], [row["lang"] for row in rows])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole text alone.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole ``text`` alone.
 
     A null text, one without a letter, and any text under a model without languages are
     ``und`` with score 0. Existing columns of these names are replaced.
@@ -156,7 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [pa.array(names, pa.string()), pa.array(scores)]
             yield pa.StructArray.from_arrays(columns, ["lang", "score"])
 
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
     return (
         docs.withColumn("_found", predict(lettered))
         .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")})
@@ -174,13 +174,13 @@ def keep_identified(
     has a label, nothing can be identified, and only texts without a letter go.
     """
     model = learn_languages(docs)
-    rows = docs.select("text", F.struct("*").alias("document"))
     if not model.languages:
-        return rows.where(F.col("text").rlike(r"\p{L}")).select("document.*")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct("*").alias("document"))
     found = F.col("lang_pred") != UNKNOWN if languages is None else F.col("lang_pred").isin(*languages)
     named = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
     return (
-        identify_languages(rows, model)
+        identify_languages(rows, model, "document.text")
         .where(found & (F.col("score") >= min_score))
         .select(named.alias("document"))
         .select("document.*")

@@ -148,8 +148,9 @@ def judge_quality(
     rules: tuple[Rule, ...] = RULES,
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    text: str = "text",
 ) -> DataFrame:
-    """Measure every text and add ``base_failed`` and ``kept``.
+    """Measure every ``text`` and add ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of their words in repeated three-word windows; they are never
@@ -162,13 +163,13 @@ def judge_quality(
     verdict = ~F.col("base_failed")
     for rule in rules:
         verdict &= passes(rule)
-    return measure_texts(docs).withColumn("base_failed", base_failed).withColumn("kept", verdict)
+    return measure_texts(docs, text).withColumn("base_failed", base_failed).withColumn("kept", verdict)
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their own columns only."""
-    rows = docs.select("text", F.struct("*").alias("document"))
-    return judge_quality(rows).where("kept").select("document.*")
+    rows = docs.select(F.struct("*").alias("document"))
+    return judge_quality(rows, text="document.text").where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
