@@ -157,8 +157,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             yield pa.StructArray.from_arrays(columns, ["lang", "score"])
 
     lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
+    once = predict.asNondeterministic()  # or a filter on the result would have it predicted twice
     return (
-        docs.withColumn("_found", predict(lettered))
+        docs.withColumn("_found", once(lettered))
         .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")})
         .drop("_found")
     )
