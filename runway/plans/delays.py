@@ -295,7 +295,7 @@ def sort_by_airline_job(spark: SparkSession, folder: str, year: str = "1994", co
 # first and aggregate the joined rows, as the results are defined.
 
 
-def _delays_sql(year_filter: str) -> str:
+def delays_sql(year_filter: str) -> str:
     from runway.plans.flight_rows import COMPLETE_TIMES_SQL, clock_seconds_sql
 
     sd, sa, ad, aa = (clock_seconds_sql(c) for c in ("sched_dep", "sched_arr", "actual_dep", "actual_arr"))
@@ -311,14 +311,14 @@ delays AS (
 YEAR_1994 = "contains(flight_date, '1994')"
 US_AIRLINES_SQL = "(SELECT * FROM airlines WHERE country = 'United States')"
 
-FLIGHT_DELAY_SQL = f"WITH {_delays_sql('TRUE')}\nSELECT flight_id, carrier_code, CAST(delay_ms AS BIGINT) AS delay_ms FROM delays"
+FLIGHT_DELAY_SQL = f"WITH {delays_sql('TRUE')}\nSELECT flight_id, carrier_code, CAST(delay_ms AS BIGINT) AS delay_ms FROM delays"
 
-JOIN_AIRLINE_DELAYS_SQL = f"""WITH {_delays_sql(YEAR_1994)}
+JOIN_AIRLINE_DELAYS_SQL = f"""WITH {delays_sql(YEAR_1994)}
 SELECT d.carrier_code, a.airline_name, CAST(d.delay_ms AS BIGINT) AS delay_ms
 FROM delays d JOIN {US_AIRLINES_SQL} a ON a.carrier_code = d.carrier_code
 """
 
-MEAN_DELAY_BY_CODE_SQL = f"""WITH {_delays_sql(YEAR_1994)}
+MEAN_DELAY_BY_CODE_SQL = f"""WITH {delays_sql(YEAR_1994)}
 SELECT d.carrier_code, max(coalesce(a.airline_name, '')) AS airline_name,
        CAST(sum(d.delay_ms) AS DOUBLE) / count(*) / 60000.0 AS avg_delay_minutes
 FROM delays d JOIN {US_AIRLINES_SQL} a ON a.carrier_code = d.carrier_code
@@ -330,7 +330,7 @@ SELECT airline_name, avg_delay_minutes FROM ({MEAN_DELAY_BY_CODE_SQL}) m
 ORDER BY airline_name, carrier_code
 """
 
-MEAN_DELAY_BY_NAME_SQL = f"""WITH {_delays_sql(YEAR_1994)}
+MEAN_DELAY_BY_NAME_SQL = f"""WITH {delays_sql(YEAR_1994)}
 SELECT coalesce(a.airline_name, '') AS airline_name,
        CAST(sum(d.delay_ms) AS DOUBLE) / count(*) / 60000.0 AS avg_delay_minutes
 FROM delays d JOIN {US_AIRLINES_SQL} a ON a.carrier_code = d.carrier_code
@@ -346,7 +346,7 @@ FROM ({MEAN_DELAY_BY_CODE_SQL}) m
 """
 
 AVG_DELAY_BY_CARRIER_BY_YEAR_SQL = f"""WITH years AS (SELECT CAST(range AS VARCHAR) AS year FROM range(1990, 2005)),
-{_delays_sql("EXISTS (SELECT 1 FROM (SELECT CAST(range AS VARCHAR) AS y FROM range(1990, 2005)) yy WHERE contains(flight_date, yy.y))")}
+{delays_sql("EXISTS (SELECT 1 FROM (SELECT CAST(range AS VARCHAR) AS y FROM range(1990, 2005)) yy WHERE contains(flight_date, yy.y))")}
 SELECT y.year, d.carrier_code, max(coalesce(a.airline_name, '')) AS airline_name,
        CAST(sum(d.delay_ms) AS DOUBLE) / count(*) / 60000.0 AS avg_delay_minutes
 FROM delays d
@@ -413,19 +413,19 @@ SELECT CAST(row_number() OVER (ORDER BY airline_name) AS INTEGER) AS line_no,
 FROM ({MEAN_DELAY_BY_NAME_SQL}) m
 """
 
-AVG_DELAY_BY_ORIGIN_SQL = f"""WITH {_delays_sql(YEAR_1994)}
+AVG_DELAY_BY_ORIGIN_SQL = f"""WITH {delays_sql(YEAR_1994)}
 SELECT coalesce(origin, '') AS origin, count(*) AS flights,
        CAST(sum(delay_ms) AS DOUBLE) / count(*) / 60000.0 AS avg_delay_minutes
 FROM delays GROUP BY 1
 """
 
-AVG_DELAY_BY_DEPARTURE_HOUR_SQL = f"""WITH {_delays_sql(YEAR_1994)}
+AVG_DELAY_BY_DEPARTURE_HOUR_SQL = f"""WITH {delays_sql(YEAR_1994)}
 SELECT CAST(floor(CAST(sched_dep_s AS DOUBLE) / 3600) AS BIGINT) AS hour, count(*) AS flights,
        CAST(sum(delay_ms) AS DOUBLE) / count(*) / 60000.0 AS avg_delay_minutes
 FROM delays GROUP BY 1
 """
 
-DELAY_DISTRIBUTION_BY_CARRIER_SQL = f"""WITH {_delays_sql(YEAR_1994)},
+DELAY_DISTRIBUTION_BY_CARRIER_SQL = f"""WITH {delays_sql(YEAR_1994)},
 per_code AS (
   SELECT carrier_code, count(*) AS flights,
          count(*) FILTER (WHERE delay_ms = 0) AS on_time,

@@ -7,6 +7,7 @@ see either the old result or the new one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +25,19 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted((status.getPath().getName() for status in listed), reverse=True)
 
 
-def newest_complete(spark: SparkSession, path: str, prefix: str) -> str:
-    """The last subfolder of ``path`` by name that starts with ``prefix`` and was written whole."""
+def complete_versions(spark: SparkSession, path: str, prefix: str) -> Iterator[str]:
+    """The subfolders of ``path`` that start with ``prefix`` and were written whole, newest first."""
     for name in entries(spark, path):
         if name.startswith(prefix):
             marker, fs = filesystem(spark, f"{path.rstrip('/')}/{name}/_SUCCESS")
             if fs.exists(marker):
-                return f"{path.rstrip('/')}/{name}"
+                yield f"{path.rstrip('/')}/{name}"
+
+
+def newest_complete(spark: SparkSession, path: str, prefix: str) -> str:
+    """The first of :func:`complete_versions`."""
+    for version in complete_versions(spark, path, prefix):
+        return version
     raise FileNotFoundError(f"no complete result in {path} yet")
 
 
