@@ -115,6 +115,9 @@ class Vocabularies:
         self._b_tokens = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
         self._a_sizes = np.array([len(token) for token in a_tokens.values()])
         self._b_sizes = np.array([len(token) for token in self._b_tokens])
+        self.b_count = len(self._b_tokens)
+        # Numbers of id pairs; as 32-bit numbers they take half the room when links are shuffled.
+        self.link_type = np.dtype("<i4" if len(a_tokens) * self.b_count < 1 << 31 else "<i8")
         self._a_names = self._names(len(a_tokens), "|")
         self._b_names = self._names(len(self._b_tokens), ";")
 
@@ -148,7 +151,7 @@ class Vocabularies:
         a_end, b_end = (np.cumsum([0, *map(len, ids)]) for ids in (a_ids, b_ids))
         aligned = Alignment(self._a_sizes[a], self._b_sizes[b])
         first, second, _ = aligned.overlaps()
-        links = (a[first] << 32 | b[second]).astype("<i8")
+        links = (a[first] * self.b_count + b[second]).astype(self.link_type)
         link_end = np.searchsorted(first, a_end)
         group_end = np.searchsorted(aligned.a_after, a_end, "right")
         mates = np.append(0, np.cumsum(aligned.count_group_mates()))[a_end]
@@ -188,6 +191,13 @@ def _joined(parts: list[TextAlignment | None]) -> TextAlignment:
     return TextAlignment(*map(sum, counts), "".join(groups)[:-1], b"".join(links))
 
 
+def vocabulary_size(name: str = PIECES, folder: str | None = None) -> int:
+    """How many ids a sentencepiece model has."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=tokenizer_path(name, folder)).get_piece_size()
+
+
 @cache
 def _vocabularies(a_path: str, b_path: str) -> Vocabularies:
     return Vocabularies(a_path, b_path)
@@ -200,8 +210,8 @@ def align_documents(
 
     ``n_a`` and ``n_b`` count the tokens, ``n_groups`` the stretches between bytes where tokens of
     both end, and ``n_group_mates`` the A-B pairs that share such a group. ``groups`` has the ids
-    of each, as in ``a1,a2|b1;a3|b2,b3``. ``links`` has ``a << 32 | b`` for every pair of tokens
-    that overlap. ``block`` numbers runs of documents with about a million links.
+    of each, as in ``a1,a2|b1;a3|b2,b3``. ``links`` has a number for every pair of tokens that
+    overlap: the A id times the size of vocabulary B, plus the B id. ``block`` numbers runs of documents with about a million links.
 
     ``a_vocabulary`` is a byte-level BPE file of the tokenizers library, ``b_vocabulary`` a model of
     sentencepiece, both in ``folder`` (default: ``TOKENIZER_DIR``). Strings of special tokens are
@@ -209,6 +219,7 @@ def align_documents(
     can't tell the two apart), have no tokens: counts are 0, ``groups`` and ``links`` empty.
     """
     counts = ["n_a", "n_b", "n_groups", "n_group_mates"]
+    link_type = _vocabularies(tokenizer_path(a_vocabulary, folder), tokenizer_path(b_vocabulary, folder)).link_type
 
     def align(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = _vocabularies(*(tokenizer_path(name, folder) for name in (a_vocabulary, b_vocabulary)))
@@ -217,10 +228,10 @@ def align_documents(
             for first in range(0, table.num_rows, BATCH_TEXTS):
                 part = table.slice(first, BATCH_TEXTS)
                 *numbers, groups, links = zip(*vocabularies.align_texts(part.column("text").to_pylist()))
-                ends = np.cumsum([0, *(len(codes) // 8 for codes in links)])
+                ends = np.cumsum([0, *(len(codes) // link_type.itemsize for codes in links)])
                 blocks = first_block + (before + ends[:-1]) // BLOCK_LINKS
                 before += ends[-1]
-                codes = pa.ListArray.from_arrays(ends.astype("int32"), np.frombuffer(b"".join(links), "<i8"))
+                codes = pa.ListArray.from_arrays(ends.astype("int32"), np.frombuffer(b"".join(links), link_type))
                 columns = [part.column("doc_id"), *map(pa.array, [blocks, *numbers, groups]), codes]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
@@ -229,32 +240,33 @@ def align_documents(
             T.StructField("doc_id", docs.schema["doc_id"].dataType),
             *(T.StructField(name, T.LongType()) for name in ["block", *counts]),
             T.StructField("groups", T.StringType()),
-            T.StructField("links", T.ArrayType(T.LongType())),
+            T.StructField("links", T.ArrayType(T.IntegerType() if link_type.itemsize == 4 else T.LongType())),
         ]
     )
     return docs.select("doc_id", "text").mapInArrow(align, schema)
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """``link, count, best`` of every pair of ids in ``links``: how many links of all texts hold it.
+def count_links(pairs: DataFrame, b_count: int) -> DataFrame:
+    """``link, count, best`` of every ``link``: its sum of ``n``, and whether no other with its B id has more.
 
-    ``best`` marks the pairs with the highest count of their B id, ties included.
+    ``b_count`` is the size of vocabulary B.
     """
-    counts = aligned.groupBy("link").agg(F.sum("n").alias("count"))
-    of_b = Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF))
+    counts = pairs.groupBy("link").agg(F.sum("n").alias("count"))
+    of_b = Window.partitionBy(F.col("link") % b_count)
     return counts.withColumn("best", F.col("count") == F.max("count").over(of_b))
 
 
-def add_link_counts(aligned: DataFrame) -> DataFrame:
+def add_link_counts(aligned: DataFrame, b_count: int) -> DataFrame:
     """Replace ``links`` and ``block`` by ``n_links``, ``n_best`` and ``count_sum``.
 
     ``count_sum`` adds up how often each link's pair of ids is linked in all rows, ``n_best``
     counts the links whose pair is the most frequent of its B id. ``aligned`` has rows of
-    :func:`align_documents`, stored, as it is read several times. The links of a block are looked
+    :func:`align_documents`, stored, as it is read several times, and ``b_count`` is the size of
+    vocabulary B. The links of a block are looked
     up together: each pair is asked for once a block, however many of its documents hold it.
     """
     pairs = aligned.select("block", F.explode("links").alias("link")).groupBy("block", "link").agg(F.count("*").alias("n"))
-    known = pairs.join(count_links(pairs), "link").select(F.col("block").alias("of_block"), "link", "count", "best")
+    known = pairs.join(count_links(pairs, b_count), "link").select(F.col("block").alias("of_block"), "link", "count", "best")
     rest = [name for name in aligned.columns if name not in ("block", "links")]
 
     def look_up(rows: pa.Table, known: pa.Table) -> pa.Table:
@@ -279,7 +291,7 @@ def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     aligned = align_documents(read_table(spark, folder, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     rows = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
-    return add_link_counts(rows).select(
+    return add_link_counts(rows, vocabulary_size()).select(
         "doc_id",
         "n_a",
         "n_b",

@@ -82,7 +82,7 @@ def test_documents_match_a_plain_loop(docs, encode, monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_LINKS", 50)
     aligned = alignment.align_documents(docs(enumerate(texts))).checkpoint()
     assert aligned.select("block").distinct().count() > 3
-    rows = alignment.add_link_counts(aligned).collect()
+    rows = alignment.add_link_counts(aligned, alignment.vocabulary_size()).collect()
     assert len(rows) == len(texts)
     for row in rows:
         links, groups, mates = plain[row.doc_id]
@@ -120,4 +120,4 @@ def test_products_are_those_of_dense_matrices():
 
 
 def test_no_documents(docs):
-    assert alignment.add_link_counts(alignment.align_documents(docs([])).checkpoint()).count() == 0
+    assert alignment.add_link_counts(alignment.align_documents(docs([])).checkpoint(), 32000).count() == 0
