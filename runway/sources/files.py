@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -22,14 +23,14 @@ LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 MAX_FILE_AGE = "36500d"
 
 
-def _without_headers(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop each row whose ``first_part_of`` is a file other than that of the row before."""
+@F.arrow_udf(T.BooleanType())
+def _is_data(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """False for each row whose first part is of another file than that of the row before."""
     last = pa.array([None], pa.int64())
-    for table in tables:
-        files = table.column("first_part_of")
+    for files in parts:
         before = pa.concat_arrays([last, files])[:-1]
         header = pc.and_(pc.is_valid(files), pc.fill_null(pc.not_equal(files, before), True))
-        yield table.select(["file_name", "line"]).filter(pc.invert(header))
+        yield pc.invert(header)
         if len(files):
             last = files[-1:]
 
@@ -38,15 +39,16 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line`` of all lines but headers and blank ones.
 
     A task reads the lines of a part of a file in their order, so the first row of a part that
-    starts at byte 0 is line 1.
+    starts at byte 0 is line 1. Only one number per line passes Python; the text stays in the JVM.
     """
     part = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
     rows = lines.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.make_valid_utf8("value").alias("line"),
-        part.alias("first_part_of"),
+        # Not deterministic, as it looks at the row before: no filter may move below it.
+        _is_data.asNondeterministic()(part).alias("is_data"),
     )
-    return rows.mapInArrow(_without_headers, "file_name string, line string").where(F.col("line").rlike("[^\\x00- ]"))
+    return rows.where(F.col("is_data") & F.col("line").rlike("[^\\x00- ]")).select("file_name", "line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
