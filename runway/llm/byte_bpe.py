@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import duckdb
@@ -34,34 +34,32 @@ WORD = regex.compile(
 
 DECODED_IDS = 1 << 20  # ids decoded by one query
 MEMORY_LIMIT = "256MB"
-# The steps of a word of n bytes make up to n * n / 2 rows. Longer words than this (only
-# texts without blanks have them) are merged by the tiktoken library instead.
+# The steps of a word of n bytes make up to n * n / 2 rows. Words of more bytes than this (only
+# texts without blanks have them) are merged by the tiktoken library instead, with equal ids.
 LONG_WORD = 1000
 
-# Each step contracts, in every word that still has one, the leftmost pair of least rank:
-# its left row takes the merged id, its right row goes. Words without a pair come out once
-# more, marked as done. ``least`` holds a merged id and, in its last 12 bits, a position.
+# Each step lays the tokens of every word out as one row per position, joins neighbours with
+# the merge table and contracts the leftmost pair of least rank; words without a pair drop out.
+# ``least`` holds a merged id and, in its last 12 bits, a position. The shortest list is the last.
 ENCODE_SQL = """
-WITH RECURSIVE steps(word, pos, id, done) AS (
-    SELECT word, pos, id, false FROM bytes
+WITH RECURSIVE steps(word, ids) AS (
+    SELECT word, ids FROM words
     UNION ALL (
         WITH pairs AS (
-            SELECT word, pos, id,
-                   lead(id) OVER in_order AS next_id,
-                   lag(pos) OVER in_order AS previous
-            FROM steps WHERE NOT done
-            WINDOW in_order AS (PARTITION BY word ORDER BY pos)
+            SELECT word,
+                   unnest(range(1, len(ids))) AS pos,
+                   unnest(ids[:-2]) AS id,
+                   unnest(ids[2:]) AS next_id
+            FROM steps
         ), ranked AS (
-            SELECT word, pos, pairs.id, previous, merged,
-                   min(merged * 4096::BIGINT + pos) OVER (PARTITION BY word) AS least
-            FROM pairs LEFT JOIN merges ON pairs.id = merges.id AND pairs.next_id = merges.next_id
+            SELECT word, min(merged * 4096::BIGINT + pos) AS least
+            FROM pairs JOIN merges USING (id, next_id) GROUP BY word
         )
-        SELECT word, pos, CASE WHEN pos = least % 4096 THEN merged ELSE id END, least IS NULL
-        FROM ranked
-        WHERE previous IS DISTINCT FROM least % 4096 OR least IS NULL
+        SELECT word, ids[:least % 4096 - 1] || [(least // 4096)::INT] || ids[least % 4096 + 2:]
+        FROM ranked JOIN steps USING (word)
     )
 )
-SELECT word, string_agg(id, ',' ORDER BY pos) AS ids FROM steps WHERE done GROUP BY word ORDER BY word
+SELECT word, array_to_string(arg_min(ids, len(ids)), ',') AS ids FROM steps GROUP BY word ORDER BY word
 """
 
 # Bytes travel as the characters U+0000 to U+00FF, since text is what can be joined up.
@@ -88,16 +86,18 @@ class BytePairs:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         left, right, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
-        self._long_words = tiktoken.Encoding(
-            "ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}
-        )
+        self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], dtype="int32")
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY_LIMIT})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY_LIMIT, "temp_directory": ""})
         self._store("merges", {"id": left, "next_id": right, "merged": merged})
         pieces = [token.decode("latin-1") for token in ranks]
         self._store("vocabulary", {"id": pa.array(ranks.values(), pa.int32()), "piece": pieces})
         self.units = UnitValues(self._encode_units)
 
+    @cached_property
+    def _long_words(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
     def _store(self, name: str, columns: dict) -> None:
         self._db.register("given", pa.table(columns))
         self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
@@ -114,15 +114,10 @@ class BytePairs:
         if not words:
             return []
         raw = [word.encode() for word in words]
-        lengths = np.array([len(word) for word in raw])
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1])
-        columns = {
-            "word": np.repeat(np.arange(len(raw)), lengths),
-            "pos": at - np.repeat(ends - lengths, lengths),
-            "id": self._byte_ids[np.frombuffer(b"".join(raw), dtype="uint8")],
-        }
-        return self._query(ENCODE_SQL, "bytes", columns).column("ids").to_pylist()
+        ends = np.cumsum([0, *map(len, raw)], dtype="int32")
+        ids = self._byte_ids[np.frombuffer(b"".join(raw), dtype="uint8")]
+        columns = {"word": np.arange(len(raw)), "ids": pa.ListArray.from_arrays(ends, ids)}
+        return self._query(ENCODE_SQL, "words", columns).column("ids").to_pylist()
 
     def _encode_units(self, units: list[str]) -> Iterator[str]:
         words = [WORD.findall(unit) for unit in units]
