@@ -99,17 +99,19 @@ def fingerprint(paths: list[str] | tuple[str, ...]) -> str:
 
 
 def layout_of(schema: T.StructType, layouts: tuple[Layout, ...] = LAYOUTS) -> Layout:
-    """The first layout whose fingerprint the schema has; fields of no layout don't count.
+    """The layout whose fingerprint the schema has; fields that no layout names don't count.
 
-    A table with the fields of several layouts takes the one listed first.
+    A table that mixes the fields of several layouts has the fingerprint of none. It takes the
+    first layout of which it has all fields.
     """
-    known = {fingerprint(layout.paths): layout for layout in reversed(layouts)}
-    present = set(field_paths(schema))
-    for layout in layouts:
-        found = known.get(fingerprint([path for path in layout.paths if path in present]))
-        if found is layout:
-            return layout
-    raise ValueError(f"no chat layout has the fields {sorted(present)}")
+    known = {fingerprint(layout.paths): layout for layout in layouts}
+    named = {path for layout in layouts for path in layout.paths}
+    present = named.intersection(field_paths(schema))
+    found = known.get(fingerprint(tuple(present)))
+    found = found or next((layout for layout in layouts if present.issuperset(layout.paths)), None)
+    if not found:
+        raise ValueError(f"no chat layout has the fields {sorted(field_paths(schema))}")
+    return found
 
 
 def canonical_turns(records: DataFrame, conv_id: str = "conv_id") -> DataFrame:

@@ -95,6 +95,19 @@ def test_every_layout_gives_the_same_turns(spark, columns, value):
     assert [tuple(t) for t in turns] == [(1, 0, "user", "hi"), (1, 1, "assistant", "yo")]
 
 
+def test_the_fingerprint_selects_among_layouts_that_share_fields(spark):
+    layouts = chat_format.LAYOUTS
+    for columns, name in (
+        ("instruction string, output string, note string", "instruction and output"),
+        ("output string, input string, instruction string", "instruction, input and output"),
+        ("turn int, role string, text string, prompt string", "turn rows"),  # a field too many
+    ):
+        schema = spark.createDataFrame([], columns).schema
+        assert chat_format.layout_of(schema, layouts).name == name
+        if "prompt" not in columns:
+            assert chat_format.layout_of(schema, layouts[::-1]).name == name
+
+
 def test_unknown_layout_is_named(spark):
     with pytest.raises(ValueError, match="no chat layout"):
         chat_format.canonical_turns(spark.range(1))
