@@ -3,15 +3,16 @@
 A vocabulary of ranks says which byte strings are tokens. Each word of a text starts as one
 row per byte; a recursive query joins neighbouring rows with the table of possible merges
 and contracts the leftmost pair of least rank in every word, until no pair merges. Decoding
-joins ids with their bytes and aggregates them in order.
+looks up the bytes of each id in the vocabulary and joins them in order.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, cached_property
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import duckdb
 import numpy as np
@@ -19,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm.text_units import UnitValues, tokenizer_path
+from runway.llm.text_units import BATCH_CHARS, UnitValues, tokenizer_path
 from runway.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -32,7 +33,8 @@ WORD = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-DECODED_IDS = 1 << 20  # ids decoded by one query
+DECODED_IDS = 1 << 18  # ids decoded by one query
+KEPT_UNITS = 250_000  # units a worker remembers with their ids
 MEMORY_LIMIT = "256MB"
 # The steps of a word of n bytes make up to n * n / 2 rows. Words of more bytes than this (only
 # texts without blanks have them) are merged by the tiktoken library instead, with equal ids.
@@ -63,9 +65,10 @@ SELECT word, array_to_string(arg_min(ids, len(ids)), ',') AS ids FROM steps GROU
 """
 
 # Bytes travel as the characters U+0000 to U+00FF, since text is what can be joined up.
+# The vocabulary is one list, in which the token of an id stands at that id plus 1.
 DECODE_SQL = """
-SELECT row, string_agg(piece, '' ORDER BY pos) AS decoded
-FROM ids JOIN vocabulary USING (id) GROUP BY row
+SELECT array_to_string(list_select(tokens, list_transform(ids, lambda id: id + 1)), '') AS decoded
+FROM lists, vocabulary ORDER BY list
 """
 
 
@@ -90,9 +93,11 @@ class BytePairs:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], dtype="int32")
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY_LIMIT, "temp_directory": ""})
         self._store("merges", {"id": left, "next_id": right, "merged": merged})
-        pieces = [token.decode("latin-1") for token in ranks]
-        self._store("vocabulary", {"id": pa.array(ranks.values(), pa.int32()), "piece": pieces})
-        self.units = UnitValues(self._encode_units)
+        tokens = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token.decode("latin-1")
+        self._store("vocabulary", {"tokens": pa.array([tokens])})
+        self.units = UnitValues(self._encode_units, KEPT_UNITS)
 
     @cached_property
     def _long_words(self) -> tiktoken.Encoding:
@@ -113,43 +118,62 @@ class BytePairs:
         """The ids of each word, in decimal and joined by commas."""
         if not words:
             return []
-        raw = [word.encode() for word in words]
-        ends = np.cumsum([0, *map(len, raw)], dtype="int32")
-        ids = self._byte_ids[np.frombuffer(b"".join(raw), dtype="uint8")]
-        columns = {"word": np.arange(len(raw)), "ids": pa.ListArray.from_arrays(ends, ids)}
+        _, ends, raw = pa.array(words, pa.string()).buffers()
+        ends = np.frombuffer(ends, dtype="int32")[: len(words) + 1]
+        ids = self._byte_ids[np.frombuffer(raw, dtype="uint8")[: ends[-1]]]
+        columns = {"word": np.arange(len(words)), "ids": pa.ListArray.from_arrays(ends, ids)}
         return self._query(ENCODE_SQL, "words", columns).column("ids").to_pylist()
 
     def _encode_units(self, units: list[str]) -> Iterator[str]:
         words = [WORD.findall(unit) for unit in units]
         distinct = set(chain.from_iterable(words))
-        long = {word for word in distinct if len(word.encode()) > LONG_WORD}
+        long = {word for word in distinct if 4 * len(word) > LONG_WORD and len(word.encode()) > LONG_WORD}
         short = list(distinct - long)
         ids = dict(zip(short, self.encode_words(short)))
         ids |= {word: ",".join(map(str, self._long_words.encode_ordinary(word))) for word in long}
         return (",".join(map(ids.__getitem__, found)) for found in words)
 
-    def encode(self, texts: list[str | None]) -> list[str]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[str]:
         """The ids of each text, in decimal and joined by commas; null reads as empty."""
-        found = [[] for _ in texts]
-        for row, ids in self.units.by_row(texts):
-            found[row].extend(ids)
-        return [",".join(ids) for ids in found]
-
-    def decode(self, ids: pa.ListArray) -> list[bytes]:
-        """The bytes of each list of ids; an empty or null list gives none."""
-        decoded = [[] for _ in range(len(ids))]
-        rows, flat = pc.list_parent_indices(ids), pc.list_flatten(ids)
-        for first in range(0, len(flat), DECODED_IDS):
-            part = flat.slice(first, DECODED_IDS)
+        for _, found in groupby(self.units.by_row(texts), itemgetter(0)):
+            yield ",".join(chain.from_iterable(ids for _, ids in found))
+
+    def decode(self, texts: pa.Array) -> pa.Array:
+        """The bytes of ids as :meth:`encode` writes them; null or '' gives none."""
+        lists = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), ",").cast(pa.list_(pa.int32()))
+        rows, ids = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+        decoded = [[] for _ in range(len(texts))]
+        for first in range(0, len(ids), DECODED_IDS):
+            part = rows[first : first + DECODED_IDS]
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            ends = np.append(starts, len(part)).astype("int32")
             columns = {
-                "row": rows.slice(first, DECODED_IDS),
-                "pos": np.arange(len(part)),
-                "id": part,
+                "list": np.arange(len(starts)),
+                "ids": pa.ListArray.from_arrays(ends, ids[first : first + DECODED_IDS]),
             }
-            table = self._query(DECODE_SQL, "ids", columns)
-            for row, text in zip(table.column("row").to_pylist(), table.column("decoded").to_pylist()):
+            found = self._query(DECODE_SQL, "lists", columns).column("decoded").to_pylist()
+            for row, text in zip(part[starts], found):
                 decoded[row].append(text.encode("latin-1"))
-        return [b"".join(parts) for parts in decoded]
+        return pa.array(map(b"".join, decoded), pa.binary())
+
+    def round_trip(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        """``ids`` and ``decoded`` of each text, in parts of bounded size."""
+        for group in _groups(self.encode(text.as_py() for text in texts)):
+            ids = pa.array(group, pa.string())
+            yield pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
+
+def _groups(texts: Iterable[str], size: int = BATCH_CHARS) -> Iterator[list[str]]:
+    """``texts`` in lists that end once they hold ``size`` characters."""
+    group, chars = [], 0
+    for text in texts:
+        group.append(text)
+        chars += len(text)
+        if chars >= size:
+            yield group
+            group, chars = [], 0
+    if group:
+        yield group
 
 
 @cache
@@ -158,33 +182,20 @@ def _byte_pairs(path: str) -> BytePairs:
     return BytePairs(read_ranks(path))
 
 
-def encode_text(text: str, ranks: str = RANKS, folder: str | None = None) -> Column:
-    """Token ids of a text column as decimal numbers joined by commas; '' for null or ''."""
-
-    @F.arrow_udf("string")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_byte_pairs(tokenizer_path(ranks, folder)).encode(texts.to_pylist()), pa.string())
-
-    return encode(F.col(text))
-
-
-def decode_ids(ids: str, ranks: str = RANKS, folder: str | None = None) -> Column:
-    """Bytes of a column of ids as :func:`encode_text` writes them; empty for null or ''."""
-
-    @F.arrow_udf("binary")
-    def decode(texts: pa.Array) -> pa.Array:
-        lists = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), ",")
-        numbers = lists.cast(pa.list_(pa.int32()))
-        return pa.array(_byte_pairs(tokenizer_path(ranks, folder)).decode(numbers), pa.binary())
+def encode_documents(docs: DataFrame, ranks: str = RANKS, folder: str | None = None) -> DataFrame:
+    """Add ``ids``, the token ids of ``text`` joined by commas, and ``decoded``, the bytes they stand for.
 
-    return decode(F.col(ids))
+    A null text reads as empty. One function gives both columns: a second one that takes the ids of
+    the first would make Spark encode every text twice.
+    """
 
+    @F.arrow_udf("ids string, decoded binary")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = _byte_pairs(tokenizer_path(ranks, folder))
+        return chain.from_iterable(map(pairs.round_trip, batches))
 
-def encode_documents(docs: DataFrame, ranks: str = RANKS, folder: str | None = None) -> DataFrame:
-    """Add ``ids`` (see :func:`encode_text`) and ``decoded``, the bytes these ids stand for."""
-    return docs.withColumn("ids", encode_text("text", ranks, folder)).withColumn(
-        "decoded", decode_ids("ids", ranks, folder)
-    )
+    coded = code("text")
+    return docs.withColumns({"ids": coded["ids"], "decoded": coded["decoded"]})
 
 
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:

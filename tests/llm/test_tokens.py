@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -121,3 +122,18 @@ def test_byte_bpe_round_trip(docs):
         assert row.ids == ",".join(map(str, library.encode_ordinary(text)))
         assert bytes(row.decoded) == text.encode()
     assert len(rows) == len(TEXTS)
+
+
+def test_byte_bpe_encodes_each_text_once(docs):
+    coded = byte_bpe.encode_documents(docs(enumerate(TEXTS))).select("ids", "decoded")
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan
+
+
+def test_byte_bpe_codes_many_texts_in_parts(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "DECODED_IDS", 9999)
+    pairs = byte_bpe.BytePairs(byte_bpe.read_ranks(text_units.tokenizer_path(byte_bpe.RANKS, None)))
+    texts = [*TEXTS[:8], "some words in a row " * 70_000, None, "end"]
+    parts = list(pairs.round_trip(pa.array(texts)))
+    assert len(parts) > 1
+    assert [row["decoded"].as_py() for part in parts for row in part] == [(text or "").encode() for text in texts]
