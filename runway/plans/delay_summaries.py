@@ -22,6 +22,7 @@ SUMMARY_SCHEMA = "origin string, destination string, day date, flights bigint, d
 # Size of a sketch. Up to so many delays are kept exactly; beyond, ranks are off by less than 0.5 %
 # of the flights in 99 of 100 cases.
 SKETCH_SIZE = 800
+FLIGHTS_PER_TASK = 400_000  # about what one task holds in memory to drop copies
 
 
 def arrival_delays(flights: DataFrame) -> DataFrame:
@@ -47,10 +48,13 @@ def summarise_days(flights: DataFrame) -> DataFrame:
     """``origin, destination, day, flights, delays`` per route and day; copies of a flight count once.
 
     All rows of a route and day meet in one task, where copies go and the rest is summed up; a
-    route with a large share of all flights is still spread over its days.
+    route with a large share of all flights is still spread over its days. The number of tasks
+    follows the number of flights. Spark would choose it by the compressed size of the rows, which
+    says little about the memory they take.
     """
     route_day = ["origin", "destination", "day"]
-    once = arrival_delays(flights).repartition(*route_day).dropDuplicates([*route_day, "flight_id"])
+    tasks = max(flights.sparkSession.sparkContext.defaultParallelism, flights.count() // FLIGHTS_PER_TASK + 1)
+    once = arrival_delays(flights).repartition(tasks, *route_day).dropDuplicates([*route_day, "flight_id"])
     return once.groupBy(*route_day).agg(
         F.count("*").alias("flights"), F.kll_sketch_agg_bigint("delay_s", F.lit(SKETCH_SIZE)).alias("delays")
     )

@@ -123,6 +123,14 @@ def test_quantiles_of_any_period_come_from_the_summaries(spark, busy, tmp_path):
             assert _share(inside, row.median_minutes, 0.5) and _share(inside, row.p90_minutes, 0.9)
 
 
+def test_tasks_that_summarise_days_follow_the_flights(spark, busy, monkeypatch):
+    before = {(r.origin, r.destination, r.day): r.flights for r in delay_summaries.summarise_days(busy).collect()}
+    monkeypatch.setattr(delay_summaries, "FLIGHTS_PER_TASK", 50)
+    days = delay_summaries.summarise_days(busy)
+    assert days.rdd.getNumPartitions() > busy.count() // 50
+    assert {(r.origin, r.destination, r.day): r.flights for r in days.collect()} == before
+
+
 def test_summaries_stored_again_replace_the_earlier(spark, busy, tmp_path):
     target = str(tmp_path / "summaries")
     for flights in (busy, busy.where("flight_id < 100")):
