@@ -34,7 +34,6 @@ WORD = regex.compile(
 )
 
 DECODED_IDS = 1 << 18  # ids decoded by one query
-KEPT_UNITS = 250_000  # units a worker remembers with their ids
 MEMORY_LIMIT = "256MB"
 # The steps of a word of n bytes make up to n * n / 2 rows. Words of more bytes than this (only
 # texts without blanks have them) are merged by the tiktoken library instead, with equal ids.
@@ -42,9 +41,9 @@ LONG_WORD = 1000
 
 # Each step lays the tokens of every word out as one row per position, joins neighbours with
 # the merge table and contracts the leftmost pair of least rank; words without a pair drop out.
-# ``least`` holds a merged id and, in its last 12 bits, a position. The shortest list is the last.
+# ``least`` holds a merged id and, in its last 12 bits, a position. Only the newest list of a word is kept.
 ENCODE_SQL = """
-WITH RECURSIVE steps(word, ids) AS (
+WITH RECURSIVE steps(word, ids) USING KEY (word) AS (
     SELECT word, ids FROM words
     UNION ALL (
         WITH pairs AS (
@@ -61,7 +60,7 @@ WITH RECURSIVE steps(word, ids) AS (
         FROM ranked JOIN steps USING (word)
     )
 )
-SELECT word, array_to_string(arg_min(ids, len(ids)), ',') AS ids FROM steps GROUP BY word ORDER BY word
+SELECT array_to_string(ids, ',') AS ids FROM steps ORDER BY word
 """
 
 # Bytes travel as the characters U+0000 to U+00FF, since text is what can be joined up.
@@ -97,7 +96,7 @@ class BytePairs:
         for token, rank in ranks.items():
             tokens[rank] = token.decode("latin-1")
         self._store("vocabulary", {"tokens": pa.array([tokens])})
-        self.units = UnitValues(self._encode_units, KEPT_UNITS)
+        self.words = UnitValues(self._encode_new, split=WORD.findall)
 
     @cached_property
     def _long_words(self) -> tiktoken.Encoding:
@@ -122,20 +121,17 @@ class BytePairs:
         ends = np.frombuffer(ends, dtype="int32")[: len(words) + 1]
         ids = self._byte_ids[np.frombuffer(raw, dtype="uint8")[: ends[-1]]]
         columns = {"word": np.arange(len(words)), "ids": pa.ListArray.from_arrays(ends, ids)}
-        return self._query(ENCODE_SQL, "words", columns).column("ids").to_pylist()
+        return self._query(ENCODE_SQL, "words", columns).column("ids").to_numpy().tolist()
 
-    def _encode_units(self, units: list[str]) -> Iterator[str]:
-        words = [WORD.findall(unit) for unit in units]
-        distinct = set(chain.from_iterable(words))
-        long = {word for word in distinct if 4 * len(word) > LONG_WORD and len(word.encode()) > LONG_WORD}
-        short = list(distinct - long)
-        ids = dict(zip(short, self.encode_words(short)))
-        ids |= {word: ",".join(map(str, self._long_words.encode_ordinary(word))) for word in long}
-        return (",".join(map(ids.__getitem__, found)) for found in words)
+    def _encode_new(self, words: list[str]) -> Iterator[str]:
+        long = {word for word in words if 4 * len(word) > LONG_WORD and len(word.encode()) > LONG_WORD}
+        short = iter(self.encode_words([word for word in words if word not in long]))
+        for word in words:
+            yield ",".join(map(str, self._long_words.encode_ordinary(word))) if word in long else next(short)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[str]:
         """The ids of each text, in decimal and joined by commas; null reads as empty."""
-        for _, found in groupby(self.units.by_row(texts), itemgetter(0)):
+        for _, found in groupby(self.words.by_row(texts), itemgetter(0)):
             yield ",".join(chain.from_iterable(ids for _, ids in found))
 
     def decode(self, texts: pa.Array) -> pa.Array:

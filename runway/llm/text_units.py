@@ -72,16 +72,26 @@ def batches(
 
 
 class UnitValues:
-    """What ``encode`` returns for each unit, computed in batches and remembered."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], keep: int = KEPT_UNITS):
+    """What ``encode`` returns for each unit, computed in batches and remembered.
+
+    ``split`` cuts a text into units; one that cuts it further than the default finds fewer
+    distinct units.
+    """
+
+    def __init__(
+        self,
+        encode: Callable[[list[str]], Iterable[Any]],
+        keep: int = KEPT_UNITS,
+        split: Callable[[str], list[str]] = _UNIT.findall,
+    ):
         self._encode = encode
         self._keep = keep
+        self._split = split
         self._known: dict[str, Any] = {}
 
     def of(self, texts: list[str]) -> Iterator[Iterator[Any]]:
         """For each text, the values of its units in order."""
-        units = [_UNIT.findall(text) for text in texts]
+        units = [self._split(text) for text in texts]
         if len(self._known) > self._keep:
             self._known.clear()
         new = list(set(chain.from_iterable(units)).difference(self._known))

@@ -137,3 +137,21 @@ def test_byte_bpe_codes_many_texts_in_parts(monkeypatch):
     parts = list(pairs.round_trip(pa.array(texts)))
     assert len(parts) > 1
     assert [row["decoded"].as_py() for part in parts for row in part] == [(text or "").encode() for text in texts]
+
+
+def test_byte_bpe_merges_each_word_once(monkeypatch):
+    pairs = byte_bpe.BytePairs(byte_bpe.read_ranks(text_units.tokenizer_path(byte_bpe.RANKS, None)))
+    merged, encode_words = [], pairs.encode_words
+    monkeypatch.setattr(pairs, "encode_words", lambda words: merged.extend(words) or encode_words(words))
+    for text in ["some words, some more", "more words; some (more", "more) words, words!"]:
+        list(pairs.encode([text]))
+    assert sorted(merged) == sorted({" words", " more", " some", "some", "more", ",", ";", " (", ")", "!"})
+
+
+def test_byte_bpe_merges_long_words_in_little_memory(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MEMORY_LIMIT", "64MB")
+    pairs = byte_bpe.BytePairs(byte_bpe.read_ranks(text_units.tokenizer_path(byte_bpe.RANKS, None)))
+    # Made-up words of letters that seldom merge.
+    words = ["".join(row) for row in np.random.default_rng(5).choice(list("qzjxQZJX~"), (600, 900))]
+    library = pairs._long_words
+    assert pairs.encode_words(words) == [",".join(map(str, library.encode_ordinary(word))) for word in words]
