@@ -91,8 +91,8 @@ def window_groups(docs: DataFrame, min_words: int = MIN_WORDS, spacing: int = SP
     def groups(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             found, size = [], 0
-            for row, text in enumerate(table.column("text").to_pylist()):
-                words = word_hashes(text)
+            for row, text in enumerate(table.column("text")):
+                words = word_hashes(text.as_py())
                 at, keys = minimiser_suffixes(words, spacing, prefix)
                 if not len(at):
                     continue
@@ -219,7 +219,7 @@ def _without(texts: pa.Array, passages: pa.Array) -> pa.Array:
             kept_from = starts[span["start_word"] + span["n_words"]]
         return "".join([*parts, text[kept_from:]])
 
-    return pa.array(map(cut, texts.to_pylist(), passages.to_pylist()), pa.string())
+    return pa.array([cut(text.as_py(), spans.as_py()) for text, spans in zip(texts, passages)], pa.string())
 
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -237,7 +237,11 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     rows = docs.select(F.struct("*").alias("document"))
     same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.hash("document.text") == F.col("version"))
-    cut = rows.join(later, same, "left").withColumn("left", _without("document.text", "passages"))
+    once = _without.asNondeterministic()  # or the filter on the texts left would have them cut twice
+    repeating = F.when(F.col("passages").isNotNull(), F.col("document.text"))
+    cut = rows.join(later, same, "left").withColumn(
+        "left", F.coalesce(once(repeating, "passages"), "document.text")
+    )
     changed = F.col("document").withField("text", F.col("left"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("left").cast(docs.schema["n_chars"].dataType))

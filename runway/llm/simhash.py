@@ -63,7 +63,7 @@ def text_fingerprint(text: str, shingle: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def hashed(texts: pa.Array) -> pa.Array:
-        found = np.fromiter((fingerprint(t, shingle) for t in texts.to_pylist()), "uint64", len(texts))
+        found = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), "uint64", len(texts))
         return pa.array(found.view("int64"))
 
     return hashed(F.col(text))

@@ -126,6 +126,12 @@ def test_cutting_leaves_every_word_of_a_passage_somewhere(docs):
     }
 
 
+def test_texts_are_cut_by_one_python_step(docs, prose):
+    cut = repeated_passages.cut_repeated_passages(docs([(1, prose), (2, prose + " and more"), (3, "alone")]))
+    assert {row.doc_id: row.text for row in cut.collect()} == {1: prose, 2: "and more", 3: "alone"}
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_rows_repeated_as_a_whole_are_one_document(docs, prose):
     assert repeated_passages.repeated_passages(docs([(1, prose), (1, prose)])).count() == 0
     assert repeated_passages.repeated_passages(docs([])).count() == 0
